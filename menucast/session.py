@@ -56,11 +56,14 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a frame that reads it.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and return a frame that reads it.
 
-    Used where a frame feeds several later stages or an iterative loop, so that
-    an executor loss recomputes from the checkpoint rather than from the raw scan.
+    Used where a frame feeds several later stages or an iterative loop: the plan
+    runs once, later stages scan compact columnar files (with pruning and
+    pushdown), and a lost executor recomputes from those files, not from the raw scan.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
