@@ -283,3 +283,10 @@ SELECT id, SUM(n) AS copies, COUNT(*) = 1 AS identical FROM (
   SELECT id, sale_id, dish_id, quantity, COUNT(*) AS n FROM sale_items GROUP BY ALL)
 GROUP BY id HAVING SUM(n) > 1
 """
+
+LATE_TICKET_ALERTS_SQL = """
+SELECT id, sale_date, recorded_at,
+       CAST(datediff('day', sale_date, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS delay_days
+FROM sale_tickets
+WHERE sale_date IS NOT NULL AND datediff('day', sale_date, CAST(recorded_at AT TIME ZONE 'UTC' AS DATE)) > 7
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menucast.config import ForecastConfig
+from menucast.operators import encoding as enc
 from menucast.operators import evaluation as ev
 from menucast.operators import features as feat
 from menucast.operators import sales as sales_ops
@@ -339,3 +340,40 @@ def read_weekly_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 BUILD_WEEKLY_DATASET_SQL = WEEKLY_DATASET_SQL
 BUILD_TRAINING_TABLE_SQL = TRAINING_TABLE_SQL
+
+
+# ---------------------------------------------------------------- encoder reports
+
+
+def profile_categoricals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct levels of each text column in the training split and the encoding it gets."""
+    wd = WeeklyData(spark, base_dir)
+    train, _ = wd.split()
+    return enc.profile(train, cfg=wd.cfg)
+
+
+def auto_encode_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code of every training level of every text column: one-hot slot or ordinal number."""
+    wd = WeeklyData(spark, base_dir)
+    train, _ = wd.split()
+    return enc.vocabulary(train, enc.profile(train, cfg=wd.cfg))
+
+
+_TRAIN_SQL = f"SELECT * FROM ({_LABELLED_SQL}) WHERE split = 'train'"
+
+PROFILE_CATEGORICALS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, COUNT(DISTINCT {c}) + MAX(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS levels,
+       CASE WHEN COUNT(DISTINCT {c}) + MAX(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) <= 10 THEN 'onehot'
+            ELSE 'ordinal' END AS encoding
+FROM ({_TRAIN_SQL})"""
+    for c in ("dish_id", "dish_name", "dish_category")
+)
+
+AUTO_ENCODE_VOCABULARY_SQL = f"""
+WITH p AS ({PROFILE_CATEGORICALS_SQL}),
+lv AS ({" UNION ALL ".join(f"SELECT DISTINCT '{c}' AS column_name, {c} AS level FROM ({_TRAIN_SQL}) WHERE {c} IS NOT NULL" for c in ("dish_id", "dish_name", "dish_category"))})
+SELECT lv.column_name, lv.level,
+       CAST(ROW_NUMBER() OVER (PARTITION BY lv.column_name ORDER BY lv.level) - 1 AS INTEGER) AS code,
+       p.encoding
+FROM lv JOIN p USING (column_name)
+"""

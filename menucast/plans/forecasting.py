@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from menucast.config import ForecastConfig
+from menucast.config import ForecastConfig, TrainConfig
 from menucast.operators import forecast as fc
 from menucast.operators import registry as reg
 from menucast.operators import sales as sales_ops
@@ -16,6 +17,8 @@ from menucast.operators import weekly as wk
 from menucast.operators.evaluation import clamp_score
 from menucast.operators.model import DemandModel
 from menucast.plans.demand import DISH_HISTORY_SQL
+from menucast.plans.features import WeeklyData
+from menucast.plans.training import fit_and_evaluate
 from menucast.session import cut_lineage, new_work_folder
 from menucast.sources.store import Store
 from menucast.sources.tables import SalesTables, read_table
@@ -252,3 +255,10 @@ r(dish_id, step, week_start, value, sum_y, n) AS (
   FROM r WHERE step < 4)
 SELECT dish_id, step, week_start, value FROM r
 """
+
+
+def model_roundtrip_scores(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Fit a model as the training job does, save it under its id, reload it and score next-week rows twice."""
+    run = fit_and_evaluate(WeeklyData(spark, base_dir), TrainConfig.for_session(spark))
+    store = Store(spark, store_root or new_work_folder(spark, "registry"))
+    return model_roundtrip(spark, base_dir, run.model, store.model_path(str(uuid.uuid4())))

@@ -1,0 +1 @@
+"""Streaming jobs: late-ticket alerts, continuously merged weekly demand, sale-line quarantine."""
