@@ -39,15 +39,16 @@ def profile(train: DataFrame, columns=TEXT_COLUMNS, cfg: ForecastConfig = Foreca
     )
 
 
-def sorted_positions(levels: DataFrame, col: str = "level") -> DataFrame:
-    """0-based position of each distinct value of ``col`` in code-point order, computed in parallel.
+def sorted_positions(levels: DataFrame, keys=("level",)) -> DataFrame:
+    """0-based global position of each distinct row of ``keys`` in sort order, computed in parallel.
 
-    The values are range-partitioned and sorted within partitions; each row's
-    offset inside its partition plus the row count of all earlier partitions is
-    its global position. Only one count per partition is combined, in a frame
-    whose size is the number of partitions.
+    Rows are range-partitioned and sorted within partitions; a row's offset
+    inside its partition plus the row count of all earlier partitions is its
+    global position. Only one count per partition is combined, in a frame whose
+    size is the number of partitions. Strings sort by Unicode code point.
     """
-    ordered = levels.repartitionByRange(col).sortWithinPartitions(col)
+    keys = list(keys)
+    ordered = levels.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),
@@ -62,25 +63,33 @@ def sorted_positions(levels: DataFrame, col: str = "level") -> DataFrame:
     )
     return (
         tagged.join(F.broadcast(offsets), "_part")
-        .withColumn("code", (F.coalesce(F.col("_off"), F.lit(0)) + within).cast("int"))
+        .withColumn("code", (F.coalesce(F.col("_off"), F.lit(0)) + within).cast("long"))
         .drop("_part", "_mono", "_off")
     )
 
 
 def vocabulary(train: DataFrame, prof: DataFrame, columns=TEXT_COLUMNS) -> DataFrame:
-    """Fitted code of every non-NULL training level: (column_name, level, code, encoding)."""
+    """Fitted code of every non-NULL training level: (column_name, level, code, encoding).
+
+    All text columns are ranked in one distributed sort on (column, level); a
+    level's code is its position minus the position of its column's first level.
+    """
     enc = {r["column_name"]: r["encoding"] for r in prof.collect()}
-    parts = []
+    levels = None
     for c in columns:
-        levels = train.where(F.col(c).isNotNull()).select(F.col(c).cast("string").alias("level")).distinct()
-        coded = sorted_positions(levels)
-        parts.append(coded.select(
-            F.lit(c).alias("column_name"), "level", "code", F.lit(enc[c]).alias("encoding")
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        part = train.where(F.col(c).isNotNull()).select(
+            F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")
+        ).distinct()
+        levels = part if levels is None else levels.unionByName(part)
+    ranked = sorted_positions(levels, ("column_name", "level"))
+    firsts = ranked.groupBy("column_name").agg(F.min("code").alias("_first"))
+    encodings = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(enc[c]))])
+    return ranked.join(F.broadcast(firsts), "column_name").select(
+        "column_name",
+        "level",
+        (F.col("code") - F.col("_first")).cast("int").alias("code"),
+        F.element_at(encodings, F.col("column_name")).alias("encoding"),
+    )
 
 
 class EncoderSpec:
