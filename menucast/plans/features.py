@@ -326,8 +326,11 @@ def export_weekly_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def read_weekly_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read an exported CSV folder: unquoted empty fields are NULL, quoted empty fields are empty text."""
     return (
         spark.read.schema(schema)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
