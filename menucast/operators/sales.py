@@ -68,17 +68,23 @@ def sales_fact(items: DataFrame, tickets: DataFrame, dishes: DataFrame,
     )
 
 
-def _weekly(items: DataFrame, tickets: DataFrame, dishes: DataFrame, demand) -> DataFrame:
-    """Shared rollup: lines of labelled active dishes, by dish and Monday week."""
+def _weekly(items: DataFrame, tickets: DataFrame, dishes: DataFrame, line_value, empty_week) -> DataFrame:
+    """Shared rollup: lines of labelled active dishes, by dish and Monday week.
+
+    The per-line value is projected before the joins, so only a number (not the
+    raw quantity text) travels with each line into the ticket join.
+    """
     dims = bounded_broadcast(_dish_dimension(dishes, require_labels=True))
-    lines = items.join(dims.select("dish_id"), "dish_id", "left_semi")
+    lines = items.join(dims.select("dish_id"), "dish_id", "left_semi").select(
+        "sale_id", "dish_id", line_value.alias("_v")
+    )
     weeks = tickets.where(F.col("sale_date").isNotNull()).select(
         F.col("id").alias("sale_id"), week_start("sale_date").alias("week_start")
     )
     per_week = (
         lines.join(weeks, "sale_id")
         .groupBy("dish_id", "week_start")
-        .agg(demand.alias("y"))
+        .agg(F.coalesce(F.sum("_v"), empty_week).alias("y"))
     )
     # The dish price is fixed per dish, so its mean over a week's lines is the price itself.
     return per_week.join(dims, "dish_id").select(
@@ -89,7 +95,7 @@ def _weekly(items: DataFrame, tickets: DataFrame, dishes: DataFrame, demand) ->
 
 def weekly_demand(items: DataFrame, tickets: DataFrame, dishes: DataFrame) -> DataFrame:
     """Units sold per active dish and Monday week; quantities truncated to whole units."""
-    return _weekly(items, tickets, dishes, F.sum(quantity_units("quantity")))
+    return _weekly(items, tickets, dishes, quantity_units("quantity"), F.lit(0).cast("long"))
 
 
 def dish_history(items: DataFrame, tickets: DataFrame, dishes: DataFrame, dish_id: str | None = None) -> DataFrame:
@@ -97,8 +103,7 @@ def dish_history(items: DataFrame, tickets: DataFrame, dishes: DataFrame, dish_i
     if dish_id is not None:
         items = items.where(F.col("dish_id") == F.lit(dish_id))
         dishes = dishes.where(F.col("id") == F.lit(dish_id))
-    demand = F.coalesce(F.sum(number_or_null("quantity")), F.lit(0.0))
-    return _weekly(items, tickets, dishes, demand)
+    return _weekly(items, tickets, dishes, number_or_null("quantity"), F.lit(0.0))
 
 
 def classify_sale_lines(items: DataFrame, tickets: DataFrame, dishes: DataFrame) -> DataFrame:
