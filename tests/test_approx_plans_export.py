@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from menucast.plans import analytics, demand, features
-from conftest import duck
+from frames import duck
 
 
 def test_approx_quantiles_are_within_rank_tolerance(spark, odd):

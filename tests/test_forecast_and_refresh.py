@@ -11,7 +11,7 @@ from menucast.plans import demand, refresh
 from menucast.sources.tables import SalesTables
 from menucast.sources.weekly_table import WeeklyDemandTable
 from menucast.streaming import jobs
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 
 HISTORY_SCHEMA = "dish_id string, dish_name string, dish_category string, week_start date, y double, price double"
 

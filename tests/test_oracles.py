@@ -7,7 +7,7 @@ unreadable values, so these comparisons cover the cleaning rules too.
 import pytest
 
 from menucast.plans import analytics, demand, features, forecasting, refresh, registry
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 
 CASES = [
     (demand, "active_dishes", demand.ACTIVE_DISHES_SQL),
