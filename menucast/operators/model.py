@@ -69,7 +69,11 @@ class DemandModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``prediction`` (raw, unclamped score) to rows carrying the model's input columns."""
-        return self.pipeline.transform(self.spec.transform(df)).drop("features")
+        return self.score_encoded(self.spec.transform(df))
+
+    def score_encoded(self, encoded: DataFrame) -> DataFrame:
+        """Score rows whose text columns are already encoded (see ``EncoderSpec.transform``)."""
+        return self.pipeline.transform(encoded).drop("features")
 
     def save(self, path: str) -> str:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")

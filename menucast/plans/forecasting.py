@@ -61,9 +61,14 @@ def recursive_forecast_formula(spark: SparkSession, base_dir: str, h: int = 4) -
     return out.select("dish_id", "step", "week_start", "value")
 
 
-def model_scorer(model: DemandModel):
+def model_scorer(model: DemandModel, encoded: bool = False):
+    """Scorer for the recursive forecast: the model's score with NaN or negatives read as 0.
+
+    With ``encoded`` the feature rows already carry the encoded text columns.
+    """
     def score(features: DataFrame) -> DataFrame:
-        return model.transform(features).withColumn("value", clamp_score(F.col("prediction")))
+        scored = model.score_encoded(features) if encoded else model.transform(features)
+        return scored.withColumn("value", clamp_score(F.col("prediction")))
     return score
 
 
@@ -118,8 +123,13 @@ def run_forecast(spark: SparkSession, base_dir: str, store: Store, weeks_ahead:
         raise LookupError("no active model in the registry")
     model = DemandModel.load(spark, store.model_path(model_id))
     factors = fc.factor_map(wk.stored_factor_lookup(spark, store.read("seasonal_factors")))
+    # Dish attributes do not change across steps: encode the text columns once, before the loop.
     state = history_state(spark, base_dir, dish_id, cfg)
-    points = cut_lineage(fc.recursive_forecast(state, model_scorer(model), factors, h, cfg), "forecast")
+    encoded = cut_lineage(model.spec.transform(state), "encoded-state")
+    carry = tuple(model.spec.feature_columns())
+    points = cut_lineage(
+        fc.recursive_forecast(encoded, model_scorer(model, encoded=True), factors, h, cfg, carry=carry), "forecast"
+    )
     if save:
         save_forecast(store, points, model_id, cfg)
     return forecast_rows(points, cfg), model_id
