@@ -68,7 +68,8 @@ class TrainConfig:
 
     @classmethod
     def quick(cls) -> "TrainConfig":
-        return cls(n_trees=20, max_depth=5)
+        """20 trees of depth 5; with so few iterations the tree lineage stays short, so no checkpoints."""
+        return cls(n_trees=20, max_depth=5, checkpoint_interval=-1)
 
     def with_(self, **kw) -> "TrainConfig":
         return replace(self, **kw)

@@ -72,6 +72,20 @@ def target_encode_report(table: DataFrame, cutoff) -> DataFrame:
 METRIC_COLUMNS = ["n_total", "n_pos", "mae_pos", "rmse_pos", "mape_pos", "r2_pos"]
 
 
+def rmse(scored: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
+    """One row: root of the mean squared error over all rows."""
+    err = F.col(y) - F.col(p)
+    return scored.agg(F.sqrt(F.avg(err * err)).alias("rmse"))
+
+
+def mape_positive(scored: DataFrame, y: str = "y", p: str = "p",
+                  cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
+    """One row: ``100 * mean(|y - p| / (y + eps))`` over rows with ``y > 0``; NULL when there are none."""
+    pos = F.col(y) > 0
+    ratio = F.when(pos, F.abs(F.col(y) - F.col(p)) / (F.col(y) + F.lit(cfg.mape_eps)))
+    return scored.agg((F.avg(ratio) * 100.0).alias("mape_pos"))
+
+
 def positive_metrics(scored: DataFrame, y: str = "y", p: str = "p",
                      cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """One row of accuracy metrics over rows with ``y > 0``; all four NULL with fewer than two such rows.

@@ -62,7 +62,7 @@ class DemandModel:
             maxBins=cfg.max_bins,
             seed=cfg.seed,
             checkpointInterval=cfg.checkpoint_interval,
-            cacheNodeIds=True,
+            cacheNodeIds=cfg.checkpoint_interval > 0,
         )
         pipeline = Pipeline(stages=[assembler, gbt]).fit(encoded)
         return cls(pipeline, spec)

@@ -38,15 +38,10 @@ def test_array_features_equal_window_features_over_extended_history(spark, sf000
     t = SalesTables(spark, sf0001)
     hist = sales_ops.dish_history(t.items, t.tickets, t.dishes).cache()
     feats = fc.next_week_features(fc.series_state(hist, cfg), F.create_map(), cfg)
-    targets = hist.groupBy("dish_id").agg(
-        F.date_add(F.max("week_start"), 7).alias("week_start"),
-        F.max_by("dish_name", "week_start").alias("dish_name"),
-        F.max_by("dish_category", "week_start").alias("dish_category"),
-        F.max_by("price", "week_start").alias("price"),
-    ).withColumn("y", F.lit(0.0))
-    extended = hist.unionByName(targets)
+    targets = hist.groupBy("dish_id").agg(F.date_add(F.max("week_start"), 7).alias("week_start"))
+    extended = fc.extend_history(hist)
     brute = extended.withColumns({**lag_exprs(cfg), **roll_exprs(cfg)}).join(
-        targets.select("dish_id", "week_start"), ["dish_id", "week_start"], "left_semi"
+        targets, ["dish_id", "week_start"], "left_semi"
     )
     cols = [f"y_lag_{k}" for k in cfg.lags] + [c for n in cfg.roll_windows for c in (f"y_roll_mean_{n}", f"y_roll_std_{n}")]
     a = {r.dish_id: r for r in feats.collect()}

@@ -112,6 +112,8 @@ def test_positive_metrics(spark):
     one = ev.positive_metrics(spark.createDataFrame([(0.0, 1.0), (10.0, 9.0)], "y double, p double")).first()
     assert (one.n_pos, one.n_total) == (1, 2)
     assert [one.mae_pos, one.rmse_pos, one.mape_pos, one.r2_pos] == [None] * 4
+    assert ev.rmse(df).first().rmse == pytest.approx(3.2403703, abs=1e-6)
+    assert ev.mape_positive(df).first().mape_pos == pytest.approx(13.333333, abs=1e-6)
     const = spark.createDataFrame([(5.0, 5.0), (5.0, 5.0)], "y double, p double")
     assert ev.positive_metrics(const).first().r2_pos == 1.0
     const_off = spark.createDataFrame([(5.0, 4.0), (5.0, 5.0)], "y double, p double")
