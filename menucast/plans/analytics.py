@@ -31,6 +31,23 @@ def category_weekly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def category_seasonal_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly demand level per cleaned category, relative to that category's plain mean of monthly means.
+
+    Categories peak in different seasons (soups in winter, salads and drinks in
+    summer), which one factor per month averages away.
+    """
+    w = weekly_demand(spark, base_dir)
+    monthly = w.groupBy(
+        clean_label("dish_category").alias("category"), F.month("week_start").cast("int").alias("month")
+    ).agg(F.avg("y").alias("mean_y"))
+    divisor = F.avg("mean_y").over(Window.partitionBy("category"))
+    return monthly.select(
+        "category", "month", "mean_y",
+        (F.col("mean_y") / F.when(divisor == 0, F.lit(1.0)).otherwise(divisor)).alias("factor"),
+    )
+
+
 def top_dishes_per_week(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` best-selling active dishes of each week (ties by dish id).
 
@@ -214,6 +231,16 @@ SELECT lower(trim(dish_category)) AS category, week_start, SUM(y) AS y, COUNT(DI
 FROM ({WEEKLY_DEMAND_SQL}) GROUP BY 1, 2
 """
 
+CATEGORY_SEASONAL_FACTORS_SQL = f"""
+WITH m AS (SELECT lower(trim(dish_category)) AS category, CAST(month(week_start) AS INTEGER) AS month,
+                  AVG(y) AS mean_y
+           FROM ({WEEKLY_DEMAND_SQL}) GROUP BY 1, 2)
+SELECT category, month, mean_y,
+       mean_y / CASE WHEN AVG(mean_y) OVER (PARTITION BY category) = 0 THEN 1
+                     ELSE AVG(mean_y) OVER (PARTITION BY category) END AS factor
+FROM m
+"""
+
 TOP_DISHES_PER_WEEK_SQL = f"""
 SELECT week_start, CAST(rank AS INTEGER) AS rank, dish_id, dish_name, y FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY week_start ORDER BY y DESC, dish_id ASC) AS rank

@@ -48,6 +48,7 @@ CASES = [
     (registry, "forecast_vs_actual", registry.FORECAST_VS_ACTUAL_SQL),
     (registry, "forecast_accuracy_by_model", registry.FORECAST_ACCURACY_BY_MODEL_SQL),
     (analytics, "category_weekly_demand", analytics.CATEGORY_WEEKLY_DEMAND_SQL),
+    (analytics, "category_seasonal_factors", analytics.CATEGORY_SEASONAL_FACTORS_SQL),
     (analytics, "top_dishes_per_week", analytics.TOP_DISHES_PER_WEEK_SQL),
     (analytics, "demand_by_weekday", analytics.DEMAND_BY_WEEKDAY_SQL),
     (analytics, "weather_demand_profile", analytics.WEATHER_DEMAND_PROFILE_SQL),
