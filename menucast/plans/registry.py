@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menucast.config import TrainConfig
@@ -155,12 +155,17 @@ def serve_latest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_stored_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One stored forecast per model, dish and date: the latest saved copy (smallest id on ties)."""
+    """One stored forecast per model, dish and date: the latest saved copy (smallest id on ties).
+
+    Written as an aggregate (``min_by`` over (newest first, id)), so even a key
+    saved over and over is reduced inside each task before the shuffle.
+    """
     p = read_table(spark, base_dir, "predictions")
-    w = Window.partitionBy("model_id", "dish_id", "predicted_date").orderBy(
-        F.col("created_at").desc(), F.col("id").asc()
-    )
-    return p.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    keys = ["model_id", "dish_id", "predicted_date"]
+    order = F.struct((-F.unix_micros("created_at")).alias("_newest_first"), F.col("id").alias("_id"))
+    row = F.struct(*[F.col(c) for c in p.columns])
+    picked = p.groupBy(*keys).agg(F.min_by(row, order).alias("_row"))
+    return picked.select(*[F.col("_row")[c].alias(c) for c in p.columns])
 
 
 def _with_actuals(spark: SparkSession, base_dir: str, how: str) -> DataFrame:
