@@ -40,10 +40,15 @@ def clean_label(c) -> Column:
     return F.lower(strip_ws(c))
 
 
+# The same number with optional surrounding white space, so one match validates the raw text
+# (the cast to double ignores surrounding white space itself).
+PADDED_DECIMAL_NUMBER = r"^\s*" + DECIMAL_NUMBER[1:-1] + r"\s*$"
+
+
 def number_or_null(text) -> Column:
-    """The trimmed text read as a finite decimal number, or NULL."""
-    t = strip_ws(text)
-    value = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+    """The text, trimmed of white space, read as a finite decimal number, or NULL."""
+    t = _col(text)
+    value = F.when(t.rlike(PADDED_DECIMAL_NUMBER), t.try_cast("double"))
     return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
 
 
