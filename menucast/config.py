@@ -7,7 +7,7 @@ boosted-tree hyperparameters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,6 @@ class TrainConfig:
     checkpoint_interval: int = 10
     model_name: str = "global_demand_gbt"
     model_type: str = "global"
-    extra: dict = field(default_factory=dict)
 
     @classmethod
     def quick(cls) -> "TrainConfig":

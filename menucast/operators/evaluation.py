@@ -69,9 +69,6 @@ def target_encode_report(table: DataFrame, cutoff) -> DataFrame:
     return apply_target_encoding(dishes, per_dish, overall).select("dish_id", "in_train", "dish_id_te")
 
 
-METRIC_COLUMNS = ["n_total", "n_pos", "mae_pos", "rmse_pos", "mape_pos", "r2_pos"]
-
-
 def rmse(scored: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
     """One row: root of the mean squared error over all rows."""
     err = F.col(y) - F.col(p)

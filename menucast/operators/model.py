@@ -85,16 +85,3 @@ class DemandModel:
         pipeline = PipelineModel.load(f"{path}/pipeline")
         vocab = spark.read.parquet(f"{path}/vocabulary")
         return cls(pipeline, enc.EncoderSpec(vocab))
-
-
-def encoded_text_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if "__oh" in c or c.endswith("__ord")]
-
-
-def drop_encoded(df: DataFrame) -> DataFrame:
-    return df.drop(*encoded_text_columns(df))
-
-
-def score_column(df: DataFrame, model: DemandModel, name: str = "prediction") -> DataFrame:
-    out = drop_encoded(model.transform(df))
-    return out if name == "prediction" else out.withColumnRenamed("prediction", name)

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from menucast.functions.columns import nan_to_null, number_or_null, quantity_units, week_start
 from menucast.operators.common import bounded_broadcast
 
-WEEKLY_COLUMNS = ["dish_id", "dish_name", "dish_category", "week_start", "y", "price"]
-
-
 def active_dishes(dishes: DataFrame) -> DataFrame:
     """Dishes on sale now; a NULL flag counts as not active."""
     return dishes.where(F.col("is_active") == F.lit(True))

@@ -7,7 +7,6 @@ tables; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from menucast.operators import sales as ops
 from menucast.session import new_work_folder
