@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import datetime, timezone
 
@@ -23,6 +24,8 @@ from menucast.session import cut_lineage, new_work_folder
 from menucast.sources.store import Store
 from menucast.sources.tables import SalesTables, read_table
 
+log = logging.getLogger(__name__)
+
 
 def history_state(spark: SparkSession, base_dir: str, dish_id: str | None = None,
                   cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
@@ -130,14 +133,17 @@ def run_forecast(spark: SparkSession, base_dir: str, store: Store, weeks_ahead:
     points = cut_lineage(
         fc.recursive_forecast(encoded, model_scorer(model, encoded=True), factors, h, cfg, carry=carry), "forecast"
     )
-    if save:
-        save_forecast(store, points, model_id, cfg)
+    saved = save_forecast(store, points, model_id, cfg) if save else False
+    log.info("forecast of %s weeks used model %s (stored: %s)", h, model_id, saved)
     return forecast_rows(points, cfg), model_id
 
 
 def generate_forecasts(spark: SparkSession, base_dir: str, store_root: str, weeks_ahead: int = 4,
                        save: bool = True) -> DataFrame:
-    """Forecast every dish with history ``weeks_ahead`` weeks with the active model; optionally store it."""
+    """Forecast every dish with history ``weeks_ahead`` weeks with the active model; optionally store it.
+
+    The model used is logged; ``run_forecast`` also returns it.
+    """
     rows, _ = run_forecast(spark, base_dir, Store(spark, store_root), weeks_ahead, save)
     return rows
 
