@@ -85,3 +85,21 @@ def test_csv_export_round_trip_keeps_awkward_text(spark, tmp_path):
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     back = features.read_weekly_csv(spark, path, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+PLAN_JOBS = [
+    (demand, "weekly_demand"), (demand, "dish_history"), (demand, "sales_fact"),
+    (features, "build_weekly_dataset"), (features, "build_training_table"), (features, "temporal_split"),
+    (features, "target_encode"), (features, "holdout_metrics_naive"), (features, "auto_encode_vocabulary"),
+    (analytics, "category_weekly_demand"), (analytics, "top_dishes_per_week"), (analytics, "weather_demand_profile"),
+    (analytics, "dish_gap_report"), (analytics, "demand_anomalies"), (analytics, "repeated_sale_lines"),
+    (analytics, "approx_distinct_tickets_per_dish_month"),
+]
+
+
+@pytest.mark.parametrize("module,name", PLAN_JOBS, ids=[n for _, n in PLAN_JOBS])
+def test_job_plans_have_no_pairs_or_python(spark, sf0001, module, name):
+    plan = _plan(getattr(module, name)(spark, sf0001))
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
+                      "FlatMapGroupsInPandas", "MapInPandas"):
+        assert forbidden not in plan, forbidden
