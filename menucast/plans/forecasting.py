@@ -278,3 +278,47 @@ def model_roundtrip_scores(spark: SparkSession, base_dir: str, store_root: str |
     run = fit_and_evaluate(WeeklyData(spark, base_dir), TrainConfig.for_session(spark))
     store = Store(spark, store_root or new_work_folder(spark, "registry"))
     return model_roundtrip(spark, base_dir, run.model, store.model_path(str(uuid.uuid4())))
+
+
+def backtest_points(spark: SparkSession, base_dir: str, origin, scorer, h: int, carry_from=None,
+                    cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
+    """Recursive forecasts made from history before ``origin``, next to the demand later observed.
+
+    One row per dish and step: the forecast week, the forecast value and the
+    observed ``y`` of that dish and week (NULL when the week has no sales).
+    """
+    t = SalesTables(spark, base_dir)
+    history = sales_ops.dish_history(t.items, t.tickets, t.dishes)
+    before = history.where(F.col("week_start") < F.lit(origin))
+    state = cut_lineage(fc.series_state(before, cfg), "backtest-state")
+    carry = ()
+    if carry_from is not None:
+        state = cut_lineage(carry_from.spec.transform(state), "backtest-encoded")
+        carry = tuple(carry_from.spec.feature_columns())
+    factors = fc.factor_map(wk.stored_factor_lookup(spark, read_table(spark, base_dir, "seasonal_factors")))
+    points = fc.recursive_forecast(state, scorer, factors, h, cfg, carry=carry)
+    observed = history.select("dish_id", "week_start", F.col("y").alias("actual"))
+    return points.join(observed, ["dish_id", "week_start"], "left")
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str, h: int = 4) -> DataFrame:
+    """Accuracy by horizon step of the recursive model forecast made at the holdout cutoff.
+
+    The model is fitted on the training split; each dish is then forecast ``h``
+    weeks ahead from its history before the cutoff, feeding predictions back,
+    and compared with the demand observed in those weeks. One row per step:
+    dishes forecast, weeks with observed demand, mean absolute error and bias.
+    """
+    cfg = ForecastConfig()
+    h = _check_horizon(h, cfg)
+    wd = WeeklyData(spark, base_dir, cfg)
+    run = fit_and_evaluate(wd, TrainConfig.for_session(spark))
+    joined = backtest_points(spark, base_dir, wd.cutoff, model_scorer(run.model, encoded=True), h,
+                             carry_from=run.model, cfg=cfg)
+    err = F.col("value") - F.col("actual")
+    return joined.groupBy("step").agg(
+        F.count(F.lit(1)).alias("dishes"),
+        F.count("actual").alias("matched"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err).alias("bias"),
+    )

@@ -108,3 +108,22 @@ def test_streaming_alerts_and_quarantine_after_restart(spark, sf0001, tmp_path):
     assert sorted(r.id for r in alerts.collect()) == sorted(expected["id"])
     quarantine = jobs.close_quarantine(spark, src, sf0001, f"{work}/q")
     assert_frames_match(quarantine, duck(sf0001, demand.QUARANTINE_SALE_LINES_SQL))
+
+
+def test_backtest_points_line_up_with_observed_weeks(spark, sf0001):
+    from menucast.plans.forecasting import backtest_points
+
+    origin = dt.date(2023, 1, 2)
+    pts = backtest_points(spark, sf0001, origin, fc.formula_scorer, 3).collect()
+    assert pts and {r.step for r in pts} == {1, 2, 3}
+    history = demand.dish_history(spark, sf0001).collect()
+    observed = {(r.dish_id, r.week_start): r.y for r in history}
+    last_before = {}
+    for r in history:
+        if r.week_start < origin:
+            last_before[r.dish_id] = max(last_before.get(r.dish_id, r.week_start), r.week_start)
+    for r in pts:
+        assert r.week_start == last_before[r.dish_id] + dt.timedelta(days=7 * r.step)
+    for r in pts:
+        assert r.actual == observed.get((r.dish_id, r.week_start))
+        assert r.value >= 0
