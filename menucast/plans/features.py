@@ -24,13 +24,21 @@ from menucast.sources.tables import SalesTables, read_table
 
 
 class WeeklyData:
-    """Weekly demand of one base path and everything derived from it, each built once."""
+    """Weekly demand of one base path and everything derived from it, each built once.
 
-    def __init__(self, spark: SparkSession, base_dir: str, cfg: ForecastConfig = ForecastConfig()):
+    ``weekly`` may be given (for example the table kept current by the
+    incremental refresh), so feature and training jobs start from stored
+    dish-weeks instead of joining every sale line again.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, cfg: ForecastConfig = ForecastConfig(),
+                 weekly: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.cfg = cfg
         self.tables = SalesTables(spark, base_dir)
+        if weekly is not None:
+            self.__dict__["weekly"] = weekly.select("dish_id", "dish_name", "dish_category", "week_start", "y", "price")
 
     @cached_property
     def weekly(self) -> DataFrame:

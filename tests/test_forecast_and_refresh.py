@@ -127,3 +127,13 @@ def test_backtest_points_line_up_with_observed_weeks(spark, sf0001):
     for r in pts:
         assert r.actual == observed.get((r.dish_id, r.week_start))
         assert r.value >= 0
+
+
+def test_features_from_a_stored_weekly_table_match(spark, sf0001, tmp_path):
+    from menucast.plans.features import WeeklyData
+
+    table = WeeklyDemandTable(spark, str(tmp_path / "weekly"))
+    refresh.refresh_weekly(spark, sf0001, table, refresh.yearly_boundaries(SalesTables(spark, sf0001).tickets))
+    from_table = WeeklyData(spark, sf0001, weekly=table.read()).training
+    from_lines = WeeklyData(spark, sf0001).training
+    assert_frames_match(from_table, from_lines.toPandas())
