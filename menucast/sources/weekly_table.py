@@ -93,10 +93,10 @@ class WeeklyDemandTable:
         (the batch's units for that dish and week).
         """
         delta = cut_lineage(delta, "weekly-delta")
-        # Touched months: bounded by the calendar span, not by the data volume.
-        months = [r["m"] for r in delta.select(F.trunc("week_start", "month").alias("m")).distinct().collect()]
-        if months:
-            old = self.read_stored().where(F.col("month_start").isin(months))
+        if not delta.isEmpty():
+            # Only the month partitions the batch touches are read (dynamic partition pruning).
+            touched = delta.select(F.trunc("week_start", "month").alias("month_start")).distinct()
+            old = self.read_stored().join(F.broadcast(touched), "month_start", "left_semi")
             d = delta.select(
                 *KEYS,
                 F.col("dish_name").alias("_name"),
