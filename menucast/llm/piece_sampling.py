@@ -149,9 +149,9 @@ class Lattice:
         for at, rank, n, piece, weight in found:
             edge = self.first[at] + count[at] - 1 - rank  # longest first
             self.next[edge], self.piece[edge], self.share[edge] = at + n, piece, weight
-        self._condition(ends, size - 1)
+        self._condition(ends, size - 1, pieces.longest)
 
-    def _condition(self, ends: np.ndarray, length: np.ndarray) -> None:
+    def _condition(self, ends: np.ndarray, length: np.ndarray, longest: int) -> None:
         """Turn weights into probabilities by the mass of all ways to go on, summed from the words' ends."""
         mass = np.ones(len(self.count))
         ends = ends[np.argsort(-length, kind="stable")]
@@ -169,8 +169,8 @@ class Lattice:
             for some, edge in edges:
                 self.share[edge] /= total[some]
             mass[at] = total
-            if back % 32 == 0:  # only ratios count; keep long words within range
-                near = at[:, None] + np.arange(min(back, 64))
+            if back % 32 == 0:  # only ratios of what a piece can reach count; keep long words within range
+                near = at[:, None] + np.arange(min(back, longest))
                 mass[near] /= total[:, None]
 
     def walk(self, at: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

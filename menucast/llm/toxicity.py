@@ -29,6 +29,7 @@ class FmConfig:
     hash_bits: int = 18
     prefixes: tuple[int, ...] = (4, 5, 6)  # stems of inflected words, hashed beside the words
     terms: int = 3000
+    least_apart: float = 4.0  # standard errors between a term's shares of toxic and clean texts
     factors: int = 4
     max_rows: int = 50_000
     epochs: int = 60
@@ -143,7 +144,7 @@ def fit_toxicity(labelled: DataFrame, config: FmConfig = FmConfig(), text_col: s
     by_term = rows.mapInArrow(counts, "term long, n0 long, n1 long").groupBy("term").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas()
     share0, share1 = (by_term.n0 + 0.5) / (n0 + 1), (by_term.n1 + 0.5) / (n1 + 1)
     apart = (share1 - share0).abs() / np.sqrt(share0 * (1 - share0).clip(1e-9) / (n0 + 1) + share1 * (1 - share1).clip(1e-9) / (n1 + 1))
-    best = by_term.assign(apart=apart).sort_values(["apart", "term"], ascending=[False, True]).term.to_numpy()[:config.terms]
+    best = by_term.assign(apart=apart).query("apart >= @config.least_apart").sort_values(["apart", "term"], ascending=[False, True]).term.to_numpy()[:config.terms]
     slot[best] = np.arange(len(best))
 
     share = min(1.0, 0.95 * config.max_rows / (n0 + n1))
