@@ -24,7 +24,7 @@ WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class FmConfig:
-    """``max_rows`` bounds the labelled sample that the weights are fitted on; term counts use every labelled row."""
+    """``max_rows`` bounds the labelled rows that the machine is fitted on."""
 
     hash_bits: int = 18
     prefixes: tuple[int, ...] = (4, 5, 6)  # stems of inflected words, hashed beside the words
@@ -110,10 +110,10 @@ def fit_toxicity(labelled: DataFrame, config: FmConfig = FmConfig(), text_col: s
                  label_col: str = "toxic") -> FmModel:
     """Fit the machine on labelled texts (label 0 or 1; rows without a label are left out).
 
-    The terms that separate the labels best are chosen from counts over all
-    labelled rows; the weights are then fitted on at most ``max_rows`` of them, a
-    random share if there are more. Without any labelled row every score is 0.5;
-    with one class only, scores lean to it.
+    The terms that separate the labels best are chosen from their counts. More
+    than ``max_rows`` labelled rows are refused, as their chosen terms meet in the
+    driver; ``label_sample`` bounds them. Without any labelled row every score is
+    0.5; with one class only, scores lean to it.
     """
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +137,8 @@ def fit_toxicity(labelled: DataFrame, config: FmConfig = FmConfig(), text_col: s
     sizes = dict(rows.groupBy("label").count().collect())
     n0, n1 = sizes.get(0, 0), sizes.get(1, 0)
     slot = np.full(1 << config.hash_bits, config.terms, np.int64)
+    if n0 + n1 > config.max_rows:
+        raise ValueError(f"{n0 + n1} labelled rows; take a sample of {config.max_rows} at most")
     if not n0 + n1:
         return FmModel(config, slot, 0.0, np.zeros(config.terms), np.zeros((config.terms, config.factors)))
 
@@ -147,15 +149,12 @@ def fit_toxicity(labelled: DataFrame, config: FmConfig = FmConfig(), text_col: s
     best = by_term.assign(apart=apart).query("apart >= @config.least_apart").sort_values(["apart", "term"], ascending=[False, True]).term.to_numpy()[:config.terms]
     slot[best] = np.arange(len(best))
 
-    share = min(1.0, 0.95 * config.max_rows / (n0 + n1))
-    chosen = rows if share == 1 else rows.where(F.rand(config.seed) < share)
-
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [r[r < config.terms] for r in (np.unique(slot[t]) for t in batch.column("terms").to_numpy(zero_copy_only=False))]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.list_(pa.int64()))], ["label", "terms"])
 
-    sample = chosen.mapInArrow(slots, "label long, terms array<long>").limit(config.max_rows).toArrow()
+    sample = rows.mapInArrow(slots, "label long, terms array<long>").toArrow()
     terms = [np.asarray(t, np.int64) for t in sample["terms"].to_numpy()]
     return FmModel(config, slot, *_fit(terms, sample["label"].to_numpy().astype(float), config.terms, config))
 
@@ -179,8 +178,14 @@ def held_out(id_col: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
+def label_sample(labels: DataFrame, config: FmConfig = FmConfig()) -> DataFrame:
+    """(doc_id, toxic) of at most ``max_rows`` labelled documents that aren't held out, chosen by a hash of their id."""
+    known = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.min("toxic").alias("toxic"))
+    return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(config.max_rows)
+
+
 def label_toxicity(docs: DataFrame, labels: DataFrame, config: FmConfig = FmConfig()) -> DataFrame:
     """Learn from the labelled documents that aren't held out, then score all: doc_id, held_out, score, predicted."""
-    known = labels.where(~held_out()).select("doc_id", "toxic").where("toxic is not null").dropDuplicates(["doc_id"])
-    model = fit_toxicity(docs.select("doc_id", "text").join(known, "doc_id"), config)
+    sample = F.broadcast(label_sample(labels, config))  # two numbers for each of max_rows documents
+    model = fit_toxicity(docs.select("doc_id", "text").join(sample, "doc_id"), config)
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
