@@ -90,13 +90,12 @@ class TrainConfig:
     def for_session(cls, spark) -> "TrainConfig":
         """Settings for job entry points.
 
-        ``spark.menucast.train.profile`` picks ``full`` (production settings) or
-        ``quick``; ``spark.menucast.train.trees`` and ``spark.menucast.train.depth``
-        override single values. Entry points default to ``quick`` so that an
-        interactive call returns in seconds; production jobs set ``full``.
+        Production settings, unless ``spark.menucast.train.profile`` is ``quick``;
+        ``spark.menucast.train.trees`` and ``spark.menucast.train.depth`` override
+        single values.
         """
-        profile = spark.conf.get("spark.menucast.train.profile", "quick")
-        cfg = cls() if profile == "full" else cls.quick()
+        profile = spark.conf.get("spark.menucast.train.profile", "full")
+        cfg = cls.quick() if profile == "quick" else cls()
         trees = spark.conf.get("spark.menucast.train.trees", None)
         depth = spark.conf.get("spark.menucast.train.depth", None)
         if trees:

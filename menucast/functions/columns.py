@@ -6,9 +6,10 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import re
 import sys
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number as typed at the till: optional sign, digits with an optional
@@ -20,7 +21,7 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 UUID_TEXT = (
     r"^(?i)(urn:uuid:)?"
     r"(\{([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|[0-9a-f]{32})\}"
-    r"|([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|[0-9a-f]{32}))$"
+    r"|([0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|[0-9a-f]{32}))\z"
 )
 
 _MAX_DOUBLE = sys.float_info.max
@@ -79,10 +80,12 @@ def utc_date(ts) -> Column:
 
 
 def utc_format(ts, fmt: str) -> Column:
-    """Format a timestamp as UTC wall-clock text, whatever the session time zone."""
-    spark = SparkSession.getActiveSession()
-    tz = spark.conf.get("spark.sql.session.timeZone", "UTC") if spark else "UTC"
-    return F.date_format(F.to_utc_timestamp(_col(ts), tz), fmt)
+    """A timestamp as UTC text, whatever the session time zone; ``fmt`` has yyyyMMdd, HH, mm and ss in this order."""
+    # through the UTC date and the seconds since its midnight: the hour that a clock change skips has no session time
+    seconds = F.pmod(F.floor(F.unix_micros(_col(ts)) / 1_000_000), F.lit(86_400)).cast("int")
+    parts = {"yyyyMMdd": F.date_format(utc_date(ts), "yyyyMMdd"), "HH": seconds / 3600, "mm": seconds % 3600 / 60, "ss": seconds % 60}
+    text = [p if name == "yyyyMMdd" else F.lpad(F.floor(p).cast("string"), 2, "0") for name, p in parts.items()]
+    return F.format_string(re.sub("yyyyMMdd|HH|mm|ss", "%s", fmt).replace("'", ""), *text)
 
 
 def is_uuid_text(c) -> Column:

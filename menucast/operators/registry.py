@@ -137,17 +137,8 @@ def training_run_rows(metrics: DataFrame, cfg: TrainConfig, model_id: str, histo
 
 # --------------------------------------------------------------------------- manifests
 
-_METRICS3 = T.StructType([T.StructField(n, T.DoubleType()) for n in ("MAE_pos", "RMSE_pos", "R2_pos")])
-_FULL3 = T.StructType([T.StructField(n, T.DoubleType()) for n in ("MAE", "RMSE", "R2")])
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("model", T.StringType()),
-    T.StructField("best_params", T.VariantType()),
-    T.StructField("training_info", T.StructType([
-        T.StructField("nested_cv_best_outer", _METRICS3),
-        T.StructField("full_history_metrics", _FULL3),
-    ])),
-    T.StructField("_corrupt", T.StringType()),
-])
+# NaN and infinite numbers outside of strings, which strict JSON doesn't have, and what stands before them.
+NOT_FINITE = r'\G((?:[^"NI-]++|"(?:[^"\\]++|\\.)*+"|[NI-])*?)(?:NaN|-?Infinity)'
 
 IMPORTED_MODEL_NAME = "Global demand model (imported artifact)"
 
@@ -159,33 +150,32 @@ def _finite(c: Column) -> Column:
 def parse_manifests(manifests: DataFrame) -> DataFrame:
     """One row per manifest: whether it can be imported, its model path, metrics and parameters JSON.
 
-    A manifest is importable when its body is a JSON object (NaN tokens allowed)
-    with a non-empty ``model`` string. Each metric takes the nested
+    A manifest is importable when its whole body is one JSON object (NaN tokens
+    allowed) whose ``model`` is a non-empty string. Each metric takes the nested
     cross-validation value, falling back to the full-history value when that is
-    absent, null or not finite; 0 is a value. Metrics are rounded half-even to 4
-    decimals.
+    absent, no number or not finite; 0 is a value. Metrics are rounded half-even to
+    4 decimals.
     """
-    parsed = manifests.withColumn(
-        "_j",
-        F.from_json("body", MANIFEST_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}),
-    )
-    j = F.col("_j")
-    is_object = F.ltrim(F.col("body")).startswith("{")
-    ok = (
-        j.isNotNull() & j["_corrupt"].isNull() & is_object
-        & j["model"].isNotNull() & (j["model"] != F.lit(""))
-    )
-    nested = j["training_info"]["nested_cv_best_outer"]
-    full = j["training_info"]["full_history_metrics"]
+    # within brackets, text after the object is an error or a second element
+    body = F.concat(F.lit("["), F.regexp_replace("body", NOT_FINITE, "$1null"), F.lit("]"))
+    parsed = manifests.withColumn("_all", F.try_parse_json(body)).withColumn("_j", F.try_variant_get("_all", "$[0]", "variant"))
+
+    def value(path: str, kind: str) -> Column:
+        return F.try_variant_get("_j", path, kind)
+
+    ok = F.coalesce(
+        F.schema_of_variant("_j").startswith("OBJECT") & F.try_variant_get("_all", "$[1]", "variant").isNull()
+        & (F.schema_of_variant(value("$.model", "variant")) == "STRING") & (value("$.model", "string") != ""), F.lit(False))
 
     def pick(a: str, b: str) -> Column:
-        return F.bround(F.coalesce(_finite(nested[a]), _finite(full[b])), 4)
+        return F.bround(F.coalesce(_finite(value(f"$.training_info.nested_cv_best_outer.{a}", "double")),
+                                   _finite(value(f"$.training_info.full_history_metrics.{b}", "double"))), 4)
 
-    bp = j["best_params"]
+    bp = value("$.best_params", "variant")
     params = F.when(bp.isNull() | F.is_variant_null(bp), F.parse_json(F.lit("{}"))).otherwise(bp)
     out = parsed.select(
         "manifest_id", "received_at", ok.alias("imported"),
-        j["model"].alias("_model"), pick("MAE_pos", "MAE").alias("_mae"),
+        value("$.model", "string").alias("_model"), pick("MAE_pos", "MAE").alias("_mae"),
         pick("RMSE_pos", "RMSE").alias("_rmse"), pick("R2_pos", "R2").alias("_r2"), params.alias("_params"),
     )
     parameters = F.to_json(
@@ -227,6 +217,7 @@ def imported_model_rows(parsed: DataFrame, now: Column) -> DataFrame:
         F.col("_last").isNotNull().alias("is_active"),
         F.lit(None).cast("string").alias("created_by"),
         "manifest_id",
+        "model_path",
     )
 
 
@@ -246,7 +237,7 @@ def history_summary(history: DataFrame, ml_models: DataFrame) -> DataFrame:
         F.max("training_end").alias("last_end"),
         F.max("data_points_used").alias("max_points"),
     )
-    return agg.join(F.broadcast(ids), F.col("model_id") == F.col("_mid"), "left").select(
+    return agg.join(ids, F.col("model_id") == F.col("_mid"), "left").select(
         "model_id",
         F.col("runs").cast("long").alias("runs"),
         F.col("successes").cast("long").alias("successes"),
@@ -261,7 +252,7 @@ def registry_audit(ml_models: DataFrame, history: DataFrame) -> DataFrame:
     """Per model: version matches its UTC training time, a successful run is logged, active flag."""
     ok_runs = history.where(F.col("status") == "SUCCESS").select(F.col("model_id").alias("_ok")).distinct()
     expected = version_text(F.col("trained_at"))
-    return ml_models.join(F.broadcast(ok_runs), F.col("id") == F.col("_ok"), "left").select(
+    return ml_models.join(ok_runs, F.col("id") == F.col("_ok"), "left").select(
         "id",
         F.coalesce(F.col("version") == expected, F.lit(False)).alias("version_ok"),
         F.col("_ok").isNotNull().alias("has_success_run"),

@@ -43,6 +43,15 @@ def _dish_dimension(dishes: DataFrame, require_labels: bool) -> DataFrame:
     )
 
 
+def in_period(tickets: DataFrame, start_date=None, end_date=None) -> DataFrame:
+    """Tickets with a sale date between two dates, both inclusive; None leaves a side open."""
+    if start_date is not None:
+        tickets = tickets.where(F.col("sale_date") >= F.lit(start_date).cast("date"))
+    if end_date is not None:
+        tickets = tickets.where(F.col("sale_date") <= F.lit(end_date).cast("date"))
+    return tickets
+
+
 def sales_fact(items: DataFrame, tickets: DataFrame, dishes: DataFrame,
                start_date=None, end_date=None) -> DataFrame:
     """Sale lines joined to their ticket and active dish, optionally bounded by sale date (inclusive)."""
@@ -50,10 +59,7 @@ def sales_fact(items: DataFrame, tickets: DataFrame, dishes: DataFrame,
     t = tickets.select(
         F.col("id").alias("sale_id"), "sale_date", "day_of_week", "is_weekend", "is_holiday", "weather"
     )
-    if start_date is not None:
-        t = t.where(F.col("sale_date") >= F.lit(start_date).cast("date"))
-    if end_date is not None:
-        t = t.where(F.col("sale_date") <= F.lit(end_date).cast("date"))
+    t = in_period(t, start_date, end_date)
     lines = items.select("sale_id", "dish_id", quantity_units("quantity").alias("quantity"))
     return (
         lines.join(dims, "dish_id")
@@ -65,7 +71,8 @@ def sales_fact(items: DataFrame, tickets: DataFrame, dishes: DataFrame,
     )
 
 
-def _weekly(items: DataFrame, tickets: DataFrame, dishes: DataFrame, line_value, empty_week) -> DataFrame:
+def _weekly(items: DataFrame, tickets: DataFrame, dishes: DataFrame, line_value, empty_week,
+            by: tuple[str, ...] = ()) -> DataFrame:
     """Shared rollup: lines of labelled active dishes, by dish and Monday week.
 
     The per-line value is projected before the joins, so only a number (not the
@@ -76,23 +83,23 @@ def _weekly(items: DataFrame, tickets: DataFrame, dishes: DataFrame, line_value,
         "sale_id", "dish_id", line_value.alias("_v")
     )
     weeks = tickets.where(F.col("sale_date").isNotNull()).select(
-        F.col("id").alias("sale_id"), week_start("sale_date").alias("week_start")
+        F.col("id").alias("sale_id"), week_start("sale_date").alias("week_start"), *by
     )
     per_week = (
         lines.join(weeks, "sale_id")
-        .groupBy("dish_id", "week_start")
+        .groupBy("dish_id", "week_start", *by)
         .agg(F.coalesce(F.sum("_v"), empty_week).alias("y"))
     )
     # The dish price is fixed per dish, so its mean over a week's lines is the price itself.
     return per_week.join(dims, "dish_id").select(
         "dish_id", "dish_name", "dish_category", "week_start",
-        F.col("y").cast("double").alias("y"), F.col("dish_price").alias("price"),
+        F.col("y").cast("double").alias("y"), F.col("dish_price").alias("price"), *by,
     )
 
 
-def weekly_demand(items: DataFrame, tickets: DataFrame, dishes: DataFrame) -> DataFrame:
-    """Units sold per active dish and Monday week; quantities truncated to whole units."""
-    return _weekly(items, tickets, dishes, quantity_units("quantity"), F.lit(0).cast("long"))
+def weekly_demand(items: DataFrame, tickets: DataFrame, dishes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Units sold per active dish and Monday week (and ticket columns ``by``); quantities truncated to whole units."""
+    return _weekly(items, tickets, dishes, quantity_units("quantity"), F.lit(0).cast("long"), by)
 
 
 def dish_history(items: DataFrame, tickets: DataFrame, dishes: DataFrame, dish_id: str | None = None) -> DataFrame:

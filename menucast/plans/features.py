@@ -32,8 +32,10 @@ class WeeklyData:
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, cfg: ForecastConfig = ForecastConfig(),
-                 weekly: DataFrame | None = None):
+                 weekly: DataFrame | None = None, start_date=None, end_date=None):
+        """``start_date`` and ``end_date`` bound the sale dates that count, both inclusive."""
         self.spark = spark
+        self.period = start_date, end_date
         self.base_dir = base_dir
         self.cfg = cfg
         self.tables = SalesTables(spark, base_dir)
@@ -43,7 +45,7 @@ class WeeklyData:
     @cached_property
     def weekly(self) -> DataFrame:
         t = self.tables
-        return cut_lineage(sales_ops.weekly_demand(t.items, t.tickets, t.dishes))
+        return cut_lineage(sales_ops.weekly_demand(t.items, sales_ops.in_period(t.tickets, *self.period), t.dishes))
 
     @cached_property
     def _dataset(self) -> tuple[DataFrame, DataFrame]:
@@ -221,9 +223,9 @@ SEASONAL_NAIVE_METRICS_SQL = _metrics_sql("y_lag_52")
 # ---------------------------------------------------------------- jobs
 
 
-def build_weekly_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_weekly_dataset(spark: SparkSession, base_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Weekly demand with imputed price, four-row rolling price and the monthly seasonal factor."""
-    return WeeklyData(spark, base_dir).dataset
+    return WeeklyData(spark, base_dir, start_date=start_date, end_date=end_date).dataset
 
 
 def weekly_price_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,9 +271,9 @@ def demand_rolling_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return base.withColumns(feat.roll_exprs(wd.cfg)).select("dish_id", "week_start", *feat.roll_columns(wd.cfg))
 
 
-def build_training_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_training_table(spark: SparkSession, base_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Weekly dataset with calendar, lag and rolling features, rows with 52 earlier rows only."""
-    return WeeklyData(spark, base_dir).training
+    return WeeklyData(spark, base_dir, start_date=start_date, end_date=end_date).training
 
 
 def training_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

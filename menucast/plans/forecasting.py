@@ -124,7 +124,7 @@ def run_forecast(spark: SparkSession, base_dir: str, store: Store, weeks_ahead:
     model_id = active_model_id(store)
     if model_id is None:
         raise LookupError("no active model in the registry")
-    model = DemandModel.load(spark, store.model_path(model_id))
+    model = store.load_model(model_id)
     factors = fc.factor_map(wk.stored_factor_lookup(spark, store.read("seasonal_factors")))
     # Dish attributes do not change across steps: encode the text columns once, before the loop.
     state = history_state(spark, base_dir, dish_id, cfg)
@@ -273,9 +273,10 @@ SELECT dish_id, step, week_start, value FROM r
 """
 
 
-def model_roundtrip_scores(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+def model_roundtrip_scores(spark: SparkSession, base_dir: str, store_root: str | None = None,
+                           config: TrainConfig | None = None) -> DataFrame:
     """Fit a model as the training job does, save it under its id, reload it and score next-week rows twice."""
-    run = fit_and_evaluate(WeeklyData(spark, base_dir), TrainConfig.for_session(spark))
+    run = fit_and_evaluate(WeeklyData(spark, base_dir), config or TrainConfig.for_session(spark))
     store = Store(spark, store_root or new_work_folder(spark, "registry"))
     return model_roundtrip(spark, base_dir, run.model, store.model_path(str(uuid.uuid4())))
 
@@ -301,7 +302,7 @@ def backtest_points(spark: SparkSession, base_dir: str, origin, scorer, h: int,
     return points.join(observed, ["dish_id", "week_start"], "left")
 
 
-def forecast_backtest(spark: SparkSession, base_dir: str, h: int = 4) -> DataFrame:
+def forecast_backtest(spark: SparkSession, base_dir: str, h: int = 4, config: TrainConfig | None = None) -> DataFrame:
     """Accuracy by horizon step of the recursive model forecast made at the holdout cutoff.
 
     The model is fitted on the training split; each dish is then forecast ``h``
@@ -312,7 +313,7 @@ def forecast_backtest(spark: SparkSession, base_dir: str, h: int = 4) -> DataFra
     cfg = ForecastConfig()
     h = _check_horizon(h, cfg)
     wd = WeeklyData(spark, base_dir, cfg)
-    run = fit_and_evaluate(wd, TrainConfig.for_session(spark))
+    run = fit_and_evaluate(wd, config or TrainConfig.for_session(spark))
     joined = backtest_points(spark, base_dir, wd.cutoff, model_scorer(run.model, encoded=True), h,
                              carry_from=run.model, cfg=cfg)
     err = F.col("value") - F.col("actual")

@@ -1,24 +1,29 @@
 """Incremental weekly refresh: merge newly recorded (and late) tickets into a stored weekly table.
 
-Tickets are taken in batches of half-open ``recorded_at`` intervals between
-given boundaries. Sale lines and dishes are read whole at each batch. Each batch
-upserts the dish-weeks it touches (see ``WeeklyDemandTable``) and records its
-boundary; a rerun resumes after the last recorded boundary, and a batch that
-stopped half-way is applied again without double counting.
+Tickets are taken in batches of half-open ``recorded_at`` intervals. A run starts
+at the boundary that the last committed batch recorded and ends at the newest
+ticket, so tickets that arrive later are always ahead of the next run. The sale
+lines are joined once per run, however many batches it applies.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from menucast.operators import sales as sales_ops
-from menucast.session import new_work_folder
+from menucast.session import cut_lineage, new_work_folder
 from menucast.sources.tables import SalesTables
 from menucast.sources.weekly_table import WeeklyDemandTable
 
+SOURCE = "refresh"
+
+
+def _micros(moment: datetime) -> int:
+    return (moment.astimezone(timezone.utc) - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+
 
 def yearly_boundaries(tickets: DataFrame) -> list[datetime]:
     """UTC new-year boundaries covering the full ``recorded_at`` range (one aggregate row read back).
@@ -33,24 +38,29 @@ def yearly_boundaries(tickets: DataFrame) -> list[datetime]:
 
 def refresh_weekly(spark: SparkSession, base_dir: str, table: WeeklyDemandTable,
                    boundaries: list[datetime], stop_after: int | None = None) -> int:
-    """Apply the batches ``[boundaries[i], boundaries[i+1])`` not yet committed; returns batches applied.
+    """Apply the tickets recorded since the last commit, in batches that end at ``boundaries``; returns their number.
 
-    ``stop_after`` ends the run after that many batches (a planned stop); the
-    next call resumes where it ended.
+    The first run starts at the first boundary. No batch reaches past the newest
+    ticket. ``stop_after`` ends the run after that many batches (a planned stop);
+    the next call goes on from there.
     """
     t = SalesTables(spark, base_dir)
-    done, _ = table.last_committed()
-    start = 0 if done is None else int(done) + 1
-    applied = 0
-    for i in range(start, len(boundaries) - 1):
-        if stop_after is not None and applied >= stop_after:
-            break
-        lo, hi = boundaries[i], boundaries[i + 1]
-        batch = t.tickets.where((F.col("recorded_at") >= F.lit(lo)) & (F.col("recorded_at") < F.lit(hi)))
-        delta = sales_ops.weekly_demand(t.items, batch, t.dishes)
-        table.apply(delta, i, hi)
-        applied += 1
-    return applied
+    recorded = F.unix_micros("recorded_at")
+    newest = t.tickets.agg(F.max(recorded)).first()[0]
+    if newest is None or not boundaries:
+        return 0
+    edges = sorted({min(_micros(b), newest + 1) for b in boundaries})
+    low = table.last_boundary(SOURCE)
+    low = edges[0] if low is None else low
+    ends = [e for e in edges if e > low][:stop_after]
+    if not ends:
+        return 0
+    batch = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= recorded))
+    tickets = t.tickets.where((recorded >= low) & (recorded < ends[-1])).withColumn("batch", batch)
+    delta = cut_lineage(sales_ops.weekly_demand(t.items, tickets, t.dishes, by=("batch",)), "refresh")
+    for i, end in enumerate(ends):
+        table.apply(delta.where(F.col("batch") == i).drop("batch"), end, end, SOURCE)
+    return len(ends)
 
 
 def incremental_weekly_refresh(spark: SparkSession, base_dir: str, table_root: str | None = None,

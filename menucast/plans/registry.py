@@ -65,10 +65,11 @@ def import_manifests(store: Store, manifests: DataFrame, now: datetime | None =
     now = now or datetime.now(timezone.utc)
     parsed = reg.parse_manifests(manifests).persist()
     try:
-        new_rows = reg.imported_model_rows(parsed, F.lit(now))
+        new_rows = cut_lineage(reg.imported_model_rows(parsed, F.lit(now)), "imported")  # fixes the new ids
         if not new_rows.isEmpty():
+            store.link_models(new_rows.select("id", "model_path"))
             current = reg.deactivate_all(store.read("ml_models"))
-            store.write_snapshot("ml_models", current.unionByName(new_rows.drop("manifest_id")))
+            store.write_snapshot("ml_models", current.unionByName(new_rows.select(*current.columns)))
         out = parsed.select("manifest_id", "imported", "model_path", "mae", "rmse", "r2", "parameters")
         return cut_lineage(out, "import-outcome")
     finally:
@@ -84,16 +85,21 @@ def import_model_manifests(spark: SparkSession, base_dir: str, store_root: str |
 
 
 def promote(store: Store, new_row: DataFrame) -> DataFrame:
-    """Deactivate every registered model and add ``new_row`` as the only active one, as one new snapshot."""
-    current = reg.deactivate_all(store.read("ml_models"))
-    store.write_snapshot("ml_models", current.unionByName(new_row.withColumn("is_active", F.lit(True))))
+    """Deactivate every registered model and add ``new_row`` as the only active one, as one new snapshot.
+
+    Without a row to promote the registry stays as it is.
+    """
+    if not new_row.isEmpty():
+        current = reg.deactivate_all(store.read("ml_models"))
+        promoted = new_row.withColumn("is_active", F.lit(True)).select(*current.columns)
+        store.write_snapshot("ml_models", current.unionByName(promoted))
     return store.read("ml_models")
 
 
 def log_training_run(store: Store, metrics: DataFrame, created_by: str | None, users: DataFrame,
                      model: DemandModel | None = None, config: TrainConfig = TrainConfig(),
                      now: datetime | None = None) -> DataFrame:
-    """Record a finished training run: save the model, then append its active model row and SUCCESS row.
+    """Record a finished training run: save the model, then append its SUCCESS row and its active model row.
 
     ``metrics`` is the one-row holdout metrics frame of the run. Returns one row
     describing the two appended rows.
@@ -108,8 +114,8 @@ def log_training_run(store: Store, metrics: DataFrame, created_by: str | None, u
     model_row, history_row = reg.training_run_rows(
         metrics, config, model_id, history_id, F.lit(creator).cast("string"), F.lit(now), F.lit(now)
     )
-    store.append("ml_models", model_row)
     store.append("model_training_history", history_row)
+    store.append("ml_models", model_row)
     m = store.read("ml_models").where(F.col("id") == model_id)
     h = store.read("model_training_history").where(F.col("id") == history_id)
     return _describe_run(m, h)

@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     target = configured or f"{warehouse_root(spark)}/_menucast_checkpoints"
     sc.setCheckpointDir(target)
     return (sc.getCheckpointDir() or target).rstrip("/")

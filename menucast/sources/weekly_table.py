@@ -1,132 +1,70 @@
 """A stored weekly demand table kept current by merging batches of newly recorded tickets.
 
-The table is Parquet partitioned by the month of ``week_start``. Applying a
-batch rewrites only the month partitions the batch touches, in one dynamic partition overwrite,
-after materialising the merged rows in the shared checkpoint folder (a path is
-never overwritten while it is being read).
+Applying a batch writes the merged rows of the months it touches to a new folder
+and then appends one commit record that names it. Readers take each month from
+the latest commit that holds it, so a stop before the record leaves the table as
+it was, and no stored file is ever overwritten.
 
-Exactly-once: every row carries ``last_batch``, the number of the last batch
-added into it. Batch numbers increase; when a batch is applied again (a rerun
-after a stop, or a streaming micro-batch replayed after a failure), rows that
-already carry its number keep their value, so no line is counted twice even if
-the earlier attempt stopped half-way through its partition swap. Progress rows
-``(batch, boundary)`` are appended to ``_progress`` after each batch.
+A batch is known by its source and number: applied again, after a stop or a
+replay, it changes nothing. The table assumes one writer at a time.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from menucast.session import cut_lineage
 
-STORED_SCHEMA = T.StructType([
-    T.StructField("dish_id", T.StringType()),
-    T.StructField("dish_name", T.StringType()),
-    T.StructField("dish_category", T.StringType()),
-    T.StructField("y", T.DoubleType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("last_batch", T.LongType()),
-    T.StructField("week_start", T.DateType()),
-    T.StructField("month_start", T.DateType()),
-])
-
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("batch", T.LongType()),
-    T.StructField("boundary", T.TimestampType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
-
+STORED_SCHEMA = "dish_id string, dish_name string, dish_category string, week_start date, y double, price double"
+COMMIT_SCHEMA = "number long, source string, batch long, boundary long, folder string, months array<date>"
 KEYS = ["dish_id", "week_start"]
 
 
-def _missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
-
-
 class WeeklyDemandTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.root}/weekly"
-
-    @property
-    def progress_path(self) -> str:
-        return f"{self.root}/_progress"
-
-    def read_stored(self) -> DataFrame:
+    def commits(self) -> DataFrame:
         try:
-            return self.spark.read.schema(STORED_SCHEMA).parquet(self.data_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
         except Exception as exc:
-            if _missing(exc):
-                return self.spark.createDataFrame([], STORED_SCHEMA)
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
-    def read(self) -> DataFrame:
-        """The table as weekly demand: dish, week, labels, units and price."""
-        return self.read_stored().select("dish_id", "dish_name", "dish_category", "week_start", "y", "price")
-
-    def progress(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path)
-        except Exception as exc:
-            if _missing(exc):
-                return self.spark.createDataFrame([], PROGRESS_SCHEMA)
-            raise
-
-    def last_committed(self):
-        """(batch, boundary) of the last committed batch, or (None, None)."""
-        row = self.progress().orderBy(F.col("batch").desc()).limit(1).collect()
-        return (row[0]["batch"], row[0]["boundary"]) if row else (None, None)
-
-    def apply(self, delta: DataFrame, batch: int, boundary: datetime | None = None) -> None:
-        """Add a batch's per-(dish, week) units into the table.
-
-        ``delta`` has dish_id, week_start, dish_name, dish_category, price and y
-        (the batch's units for that dish and week).
-        """
+    def read(self, months: list | None = None) -> DataFrame:
+        """Weekly demand: dish, week, labels, units and price; of all months or of the given ones."""
+        latest = (self.commits().select("number", "folder", F.explode("months").alias("month"))
+                  .groupBy("month").agg(F.max_by("folder", "number").alias("folder")))
+        # one row per calendar month
+        paths = [f"{self.root}/weekly/{r.folder}/month_start={r.month}" for r in latest.collect() if months is None or r.month in months]
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], STORED_SCHEMA)
+
+    def last_boundary(self, source: str) -> int | None:
+        """The highest boundary (microseconds since 1970) committed for a source."""
+        return self.commits().where(F.col("source") == source).agg(F.max("boundary")).first()[0]
+
+    def apply(self, delta: DataFrame, batch: int, boundary: int | None = None, source: str = "refresh") -> None:
+        """Add a batch's units for each dish and week (the columns of ``read``) to the table, once."""
+        commits = self.commits()
+        if not commits.where((F.col("source") == source) & (F.col("batch") == batch)).isEmpty():
+            return
         delta = cut_lineage(delta, "weekly-delta")
-        if not delta.isEmpty():
-            # Only the month partitions the batch touches are read (dynamic partition pruning).
-            touched = delta.select(F.trunc("week_start", "month").alias("month_start")).distinct()
-            old = self.read_stored().join(F.broadcast(touched), "month_start", "left_semi")
-            d = delta.select(
-                *KEYS,
-                F.col("dish_name").alias("_name"),
-                F.col("dish_category").alias("_cat"),
-                F.col("price").alias("_price"),
-                F.col("y").alias("_dy"),
-            )
-            merged = old.join(d, KEYS, "full_outer")
-            applied = F.col("last_batch").isNotNull() & (F.col("last_batch") >= F.lit(batch))
-            add = F.when(applied | F.col("_dy").isNull(), F.lit(0.0)).otherwise(F.col("_dy"))
-            out = merged.select(
-                "dish_id",
-                F.coalesce("_name", "dish_name").alias("dish_name"),
-                F.coalesce("_cat", "dish_category").alias("dish_category"),
-                (F.coalesce(F.col("y"), F.lit(0.0)) + add).alias("y"),
-                F.when(F.col("_dy").isNotNull(), F.col("_price")).otherwise(F.col("price")).alias("price"),
-                F.when(F.col("_dy").isNotNull(), F.greatest(F.coalesce("last_batch", F.lit(-1)), F.lit(batch)))
-                .otherwise(F.col("last_batch")).cast("long").alias("last_batch"),
-                "week_start",
-                F.trunc("week_start", "month").alias("month_start"),
-            )
-            out = cut_lineage(out, "weekly-merged")
-            (
-                out.repartition("month_start")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("month_start")
-                .parquet(self.data_path)
-            )
-        progress = self.spark.createDataFrame(
-            [(int(batch), boundary, datetime.now())], PROGRESS_SCHEMA
-        )
-        progress.write.mode("append").parquet(self.progress_path)
+        months = [r.month for r in delta.select(F.trunc("week_start", "month").alias("month")).distinct().collect()]
+        folder = uuid.uuid4().hex
+        if months:
+            new = delta.select(*KEYS, F.struct("dish_name", "dish_category", "price", "y").alias("new"))
+            old = self.read(months).select(*KEYS, F.struct("dish_name", "dish_category", "price", "y").alias("old"))
+            kept = F.coalesce("new", "old")
+            merged = old.join(new, KEYS, "full_outer").select(
+                "dish_id", kept.dish_name.alias("dish_name"), kept.dish_category.alias("dish_category"), "week_start",
+                (F.coalesce("old.y", F.lit(0.0)) + F.coalesce("new.y", F.lit(0.0))).alias("y"), kept.price.alias("price"),
+                F.trunc("week_start", "month").alias("month_start"))
+            merged.repartition("month_start").write.partitionBy("month_start").parquet(f"{self.root}/weekly/{folder}")
+        number = (commits.agg(F.max("number")).first()[0] or 0) + 1
+        record = self.spark.createDataFrame([(number, source, batch, boundary, folder, months)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")

@@ -19,6 +19,7 @@ def spark():
         shuffle_partitions=4,
         extra={
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+            "spark.menucast.train.profile": "quick",
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
         },
     )

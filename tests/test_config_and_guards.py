@@ -8,7 +8,7 @@ def test_train_profile_from_session(spark):
     keys = ["spark.menucast.train.profile", "spark.menucast.train.trees", "spark.menucast.train.depth"]
     try:
         assert TrainConfig.for_session(spark) == TrainConfig.quick()
-        spark.conf.set("spark.menucast.train.profile", "full")
+        spark.conf.unset("spark.menucast.train.profile")
         full = TrainConfig.for_session(spark)
         assert (full.n_trees, full.max_depth, full.learning_rate, full.seed) == (1600, 10, 0.03, 42)
         spark.conf.set("spark.menucast.train.trees", "7")
@@ -18,6 +18,7 @@ def test_train_profile_from_session(spark):
     finally:
         for k in keys:
             spark.conf.unset(k)
+        spark.conf.set("spark.menucast.train.profile", "quick")
 
 
 def test_recorded_settings():
