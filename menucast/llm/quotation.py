@@ -92,13 +92,16 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
 
 
 def _places(parents: DataFrame) -> DataFrame:
-    """Follow links (message_id, parent_id) to the top, doubling the steps each round: conversation_id and depth."""
-    state = cut_lineage(parents.select("message_id", "parent_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth")), "messages")
-    while True:
+    """Follow links (message_id, parent_id) to the top: conversation_id and depth.
+
+    Each round doubles the steps, and only messages that aren't at their top yet take part in it.
+    """
+    state = cut_lineage(parents.select("message_id", "parent_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"),
+                                       F.lit(True).alias("open")), "messages")
+    while not state.where("open").isEmpty():
         up = state.select(F.col("message_id").alias("top"), F.col("top").alias("next_top"), F.col("depth").alias("more"))
-        moved = state.join(up, "top", "left")
-        state = cut_lineage(moved.select(
+        moved = state.where("open").join(up, "top", "left").select(
             "message_id", "parent_id", F.coalesce("next_top", "top").alias("top"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next_top").isNotNull().alias("moved")), "messages")
-        if not state.where("moved").limit(1).count():
-            return state.select("message_id", "parent_id", F.col("top").alias("conversation_id"), "depth")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next_top").isNotNull().alias("open"))
+        state = cut_lineage(moved.unionByName(state.where("not open")), "messages")
+    return state.select("message_id", "parent_id", F.col("top").alias("conversation_id"), "depth")
