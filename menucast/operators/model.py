@@ -76,8 +76,8 @@ class DemandModel:
         return self.pipeline.transform(encoded).drop("features")
 
     def save(self, path: str) -> str:
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        self.spec.vocab.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        self.pipeline.write().save(f"{path}/pipeline")
+        self.spec.vocab.write.parquet(f"{path}/vocabulary")
         return path
 
     @classmethod

@@ -118,8 +118,8 @@ def quarantine_sale_lines(spark: SparkSession, base_dir: str, out_dir: str | Non
     t = SalesTables(spark, base_dir)
     classified = ops.classify_sale_lines(t.items, t.tickets, t.dishes).persist()
     try:
-        ops.quarantined(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        ops.clean_lines(classified).write.mode("overwrite").parquet(f"{out_dir}/clean_sale_lines")
+        ops.quarantined(classified).write.parquet(f"{out_dir}/quarantine")
+        ops.clean_lines(classified).write.parquet(f"{out_dir}/clean_sale_lines")
     finally:
         classified.unpersist()
     return spark.read.parquet(f"{out_dir}/quarantine")

@@ -276,6 +276,23 @@ def build_training_table(spark: SparkSession, base_dir: str, start_date=None, en
     return WeeklyData(spark, base_dir, start_date=start_date, end_date=end_date).training
 
 
+#: The sales period of the data preparation job when none is given.
+TRAINING_PERIOD = ("2021-01-01", "2024-06-28")
+
+
+def prepare_training_period(spark: SparkSession, base_dir: str, start_date=TRAINING_PERIOD[0], end_date=TRAINING_PERIOD[1],
+                            csv_path: str | None = None) -> DataFrame:
+    """The training table made from one period's sales only; prices and seasonal factors see nothing else.
+
+    Both dates are inclusive, and None leaves a side open. ``build_weekly_dataset``
+    returns the period's weekly dataset; ``csv_path`` also exports it.
+    """
+    wd = WeeklyData(spark, base_dir, start_date=start_date, end_date=end_date)
+    if csv_path:
+        write_weekly_csv(wd.dataset, csv_path)
+    return wd.training
+
+
 def training_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which dishes reach the training table, with how many rows and from which week."""
     return feat.coverage(WeeklyData(spark, base_dir).dataset)
@@ -321,18 +338,22 @@ def export_weekly_csv(spark: SparkSession, base_dir: str, out_dir: str | None =
     ds = WeeklyData(spark, base_dir).dataset
     if ds.isEmpty():
         return ds
+    write_weekly_csv(ds, out_dir)
+    return read_weekly_csv(spark, out_dir, ds.schema)
+
+
+def write_weekly_csv(ds: DataFrame, path: str) -> None:
+    """Write a weekly dataset as a new CSV folder ordered by dish and week; an existing folder is an error."""
     (
         ds.orderBy("dish_id", "week_start")
-        .write.mode("overwrite")
-        .option("header", True)
+        .write.option("header", True)
         .option("encoding", "UTF-8")
         .option("dateFormat", "yyyy-MM-dd")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(out_dir)
+        .csv(path)
     )
-    return read_weekly_csv(spark, out_dir, ds.schema)
 
 
 def read_weekly_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -353,6 +374,9 @@ def read_weekly_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 BUILD_WEEKLY_DATASET_SQL = WEEKLY_DATASET_SQL
 BUILD_TRAINING_TABLE_SQL = TRAINING_TABLE_SQL
+PREPARE_TRAINING_PERIOD_SQL = TRAINING_TABLE_SQL.replace(
+    "JOIN sale_tickets t",
+    "JOIN (SELECT * FROM sale_tickets WHERE sale_date BETWEEN '{}' AND '{}') t".format(*TRAINING_PERIOD))
 
 
 # ---------------------------------------------------------------- encoder reports

@@ -33,6 +33,10 @@ SALE_ITEMS = _schema(
     ("id", LongType()), ("sale_id", StringType()), ("dish_id", StringType()), ("quantity", StringType()),
 )
 
+DISH_PRICES = _schema(
+    ("id", LongType()), ("dish_id", StringType()), ("valid_from", DateType()), ("price", DoubleType()),
+)
+
 PREDICTIONS = _schema(
     ("id", StringType()), ("confidence_level", DecimalType(5, 2)), ("created_at", TimestampType()),
     ("predicted_date", DateType()), ("predicted_quantity", LongType()), ("seasonal_factor", DoubleType()),
@@ -81,6 +85,7 @@ TABLES = {
     "dishes": DISHES,
     "sale_tickets": SALE_TICKETS,
     "sale_items": SALE_ITEMS,
+    "dish_prices": DISH_PRICES,
     "predictions": PREDICTIONS,
     "app_users": APP_USERS,
     "seasonal_factors": SEASONAL_FACTORS,

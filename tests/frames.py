@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 RAW_TABLES = [
-    "dishes", "sale_tickets", "sale_items", "predictions", "app_users", "seasonal_factors",
+    "dishes", "sale_tickets", "sale_items", "dish_prices", "predictions", "app_users", "seasonal_factors",
     "ml_models", "model_training_history", "model_manifests", "job_requests",
 ]
 

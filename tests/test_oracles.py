@@ -6,7 +6,7 @@ unreadable values, so these comparisons cover the cleaning rules too.
 
 import pytest
 
-from menucast.plans import analytics, demand, features, forecasting, refresh, registry
+from menucast.plans import analytics, demand, features, forecasting, kitchen, refresh, registry
 from frames import assert_frames_match, duck
 
 CASES = [
@@ -57,6 +57,9 @@ CASES = [
     (analytics, "demand_anomalies", analytics.DEMAND_ANOMALIES_SQL),
     (analytics, "late_arrivals_by_week", analytics.LATE_ARRIVALS_BY_WEEK_SQL),
     (analytics, "repeated_sale_lines", analytics.REPEATED_SALE_LINES_SQL),
+    (features, "prepare_training_period", features.PREPARE_TRAINING_PERIOD_SQL),
+    (kitchen, "daily_prep_plan", kitchen.DAILY_PREP_PLAN_SQL),
+    (kitchen, "price_change_weeks", kitchen.PRICE_CHANGE_WEEKS_SQL),
     (refresh, "incremental_weekly_refresh", demand.WEEKLY_DEMAND_SQL),
 ]
 
