@@ -84,8 +84,8 @@ def mape_positive(scored: DataFrame, y: str = "y", p: str = "p",
 
 
 def positive_metrics(scored: DataFrame, y: str = "y", p: str = "p",
-                     cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
-    """One row of accuracy metrics over rows with ``y > 0``; all four NULL with fewer than two such rows.
+                     cfg: ForecastConfig = ForecastConfig(), by: tuple[str, ...] = ()) -> DataFrame:
+    """One row (per ``by``) of accuracy metrics over rows with ``y > 0``; all four NULL with fewer than two such rows.
 
     R^2 is ``1 - SSE / SST`` with SST from the population variance; when every
     positive ``y`` is equal it is 1 for a perfect fit and 0 otherwise.
@@ -93,7 +93,7 @@ def positive_metrics(scored: DataFrame, y: str = "y", p: str = "p",
     yc, pc = F.col(y), F.col(p)
     pos = yc > 0
     err = F.when(pos, yc - pc)
-    agg = scored.agg(
+    agg = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_total"),
         F.count_if(pos).alias("n_pos"),
         F.avg(F.abs(err)).alias("_mae"),
@@ -110,6 +110,7 @@ def positive_metrics(scored: DataFrame, y: str = "y", p: str = "p",
         .otherwise(F.lit(0.0))
     )
     return agg.select(
+        *by,
         F.col("n_total").cast("long").alias("n_total"),
         F.col("n_pos").cast("long").alias("n_pos"),
         F.when(defined, F.col("_mae")).alias("mae_pos"),

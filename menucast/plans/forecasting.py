@@ -6,7 +6,7 @@ import logging
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,7 @@ from menucast.operators.evaluation import clamp_score
 from menucast.operators.model import DemandModel
 from menucast.plans.demand import DISH_HISTORY_SQL
 from menucast.plans.features import WeeklyData
+from menucast.plans.registry import import_manifests
 from menucast.plans.training import fit_and_evaluate
 from menucast.session import cut_lineage, new_work_folder
 from menucast.sources.store import Store
@@ -47,7 +48,7 @@ def next_week_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return feats.select(*fc.feature_output_columns(cfg))
 
 
-def _check_horizon(h: int, cfg: ForecastConfig) -> int:
+def check_horizon(h: int | None, cfg: ForecastConfig) -> int:
     if h is None:
         return cfg.default_horizon
     if not 1 <= int(h) <= cfg.max_horizon:
@@ -58,7 +59,7 @@ def _check_horizon(h: int, cfg: ForecastConfig) -> int:
 def recursive_forecast_formula(spark: SparkSession, base_dir: str, h: int = 4) -> DataFrame:
     """Recursive forecast of every dish with the fixed formula ``max(0, 0.5 * lag 1 + 0.5 * mean demand)``."""
     cfg = ForecastConfig()
-    h = _check_horizon(h, cfg)
+    h = check_horizon(h, cfg)
     factors = fc.factor_map(wk.stored_factor_lookup(spark, read_table(spark, base_dir, "seasonal_factors")))
     out = fc.recursive_forecast(history_state(spark, base_dir, cfg=cfg), fc.formula_scorer, factors, h, cfg)
     return out.select("dish_id", "step", "week_start", "value")
@@ -75,13 +76,27 @@ def model_scorer(model: DemandModel, encoded: bool = False):
     return score
 
 
+def model_points(model: DemandModel, state: DataFrame, factors, h: int, cfg: ForecastConfig = ForecastConfig(),
+                 keys: tuple[str, ...] = ()) -> DataFrame:
+    """The model's recursive forecast from ``state``; ``keys`` tell several states of one dish apart."""
+    # Dish attributes do not change across steps: encode the text columns once, before the loop.
+    encoded = cut_lineage(model.spec.transform(state), "encoded-state")
+    carry = tuple(model.spec.feature_columns())
+    return fc.recursive_forecast(encoded, model_scorer(model, encoded=True), factors, h, cfg, carry=carry, keys=keys)
+
+
+def served_value(value) -> Column:
+    """Forecast demand as served: rounded half-even to 2 decimals."""
+    return F.bround(value, 2)
+
+
 def forecast_rows(points: DataFrame, cfg: ForecastConfig = ForecastConfig()) -> DataFrame:
     """Forecast as served: demand rounded half-even to 2 decimals, week as text, constant confidence."""
     return points.select(
         "dish_id",
         "dish_name",
         F.date_format("week_start", "yyyy-MM-dd").alias("week_start"),
-        F.bround(F.col("value"), 2).alias("predicted_demand"),
+        served_value("value").alias("predicted_demand"),
         F.lit(cfg.confidence).alias("confidence"),
     )
 
@@ -120,19 +135,13 @@ def active_model_id(store: Store) -> str | None:
 def run_forecast(spark: SparkSession, base_dir: str, store: Store, weeks_ahead: int = 4, save: bool = True,
                  dish_id: str | None = None, cfg: ForecastConfig = ForecastConfig()) -> tuple[DataFrame, str]:
     """Forecast with the active model of ``store``; returns the forecast rows and the model id used."""
-    h = _check_horizon(weeks_ahead, cfg)
+    h = check_horizon(weeks_ahead, cfg)
     model_id = active_model_id(store)
     if model_id is None:
         raise LookupError("no active model in the registry")
     model = store.load_model(model_id)
     factors = fc.factor_map(wk.stored_factor_lookup(spark, store.read("seasonal_factors")))
-    # Dish attributes do not change across steps: encode the text columns once, before the loop.
-    state = history_state(spark, base_dir, dish_id, cfg)
-    encoded = cut_lineage(model.spec.transform(state), "encoded-state")
-    carry = tuple(model.spec.feature_columns())
-    points = cut_lineage(
-        fc.recursive_forecast(encoded, model_scorer(model, encoded=True), factors, h, cfg, carry=carry), "forecast"
-    )
+    points = cut_lineage(model_points(model, history_state(spark, base_dir, dish_id, cfg), factors, h, cfg), "forecast")
     saved = save_forecast(store, points, model_id, cfg) if save else False
     log.info("forecast of %s weeks used model %s (stored: %s)", h, model_id, saved)
     return forecast_rows(points, cfg), model_id
@@ -155,6 +164,21 @@ def forecast_one_dish(spark: SparkSession, base_dir: str, store_root: str, dish_
     return rows
 
 
+def forecast_after_import(spark: SparkSession, base_dir: str, store: Store, manifests: DataFrame, original: DemandModel) -> DataFrame:
+    """Import a model and forecast every dish with it, next to the same forecast by the model before it was saved.
+
+    Both must agree; a difference means that the import changed the model.
+    """
+    import_manifests(store, manifests)
+    rows, model_id = run_forecast(spark, base_dir, store, save=False)
+    cfg = ForecastConfig()
+    factors = fc.factor_map(wk.stored_factor_lookup(spark, store.read("seasonal_factors")))
+    before = forecast_rows(model_points(original, history_state(spark, base_dir, cfg=cfg), factors, cfg.default_horizon, cfg), cfg)
+    before = before.select("dish_id", "week_start", F.col("predicted_demand").alias("original_demand"))
+    return rows.join(before, ["dish_id", "week_start"]).select(
+        F.lit(model_id).alias("model_id"), "dish_id", "dish_name", "week_start", "predicted_demand", "original_demand")
+
+
 def save_predictions(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Store a four-week formula forecast for the active model, replacing only that model's forecasts.
 
@@ -311,7 +335,7 @@ def forecast_backtest(spark: SparkSession, base_dir: str, h: int = 4, config: Tr
     dishes forecast, weeks with observed demand, mean absolute error and bias.
     """
     cfg = ForecastConfig()
-    h = _check_horizon(h, cfg)
+    h = check_horizon(h, cfg)
     wd = WeeklyData(spark, base_dir, cfg)
     run = fit_and_evaluate(wd, config or TrainConfig.for_session(spark))
     joined = backtest_points(spark, base_dir, wd.cutoff, model_scorer(run.model, encoded=True), h,

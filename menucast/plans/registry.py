@@ -59,7 +59,8 @@ def model_registry_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def import_manifests(store: Store, manifests: DataFrame, now: datetime | None = None) -> DataFrame:
     """Register every importable manifest; the last one (arrival order) becomes the only active model.
 
-    Returns the per-manifest outcome. Writes one new ml_models snapshot, or
+    The store keeps its own copy of that model, if its files exist. Returns the
+    per-manifest outcome. Writes one new ml_models snapshot, or
     nothing when no manifest is importable.
     """
     now = now or datetime.now(timezone.utc)
@@ -68,6 +69,7 @@ def import_manifests(store: Store, manifests: DataFrame, now: datetime | None =
         new_rows = cut_lineage(reg.imported_model_rows(parsed, F.lit(now)), "imported")  # fixes the new ids
         if not new_rows.isEmpty():
             store.link_models(new_rows.select("id", "model_path"))
+            store.copy_model(new_rows.where("is_active").first().id)
             current = reg.deactivate_all(store.read("ml_models"))
             store.write_snapshot("ml_models", current.unionByName(new_rows.select(*current.columns)))
         out = parsed.select("manifest_id", "imported", "model_path", "mae", "rmse", "r2", "parameters")
