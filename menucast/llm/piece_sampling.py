@@ -12,12 +12,14 @@ below that of the path. All texts of a slice take their next sample together.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
 from math import exp, log
+from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ LITERAL_SPACE = 0x110002
 SAMPLES = 2
 #: Characters of text whose lattices are built at once.
 SLICE_CHARS = 1_500_000
+#: Places of a lattice that are summed at once, so that they stay in the processor's cache.
+BLOCK = 2048
 #: Turns not taken are left out where a path's start has less than this log-probability. By then all
 #: but a share of exp(-40) of the other paths have left it, so none of the k best is among the rest.
 NEGLIGIBLE = -40.0
@@ -47,10 +51,12 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class Pieces:
-    """The pieces of a SentencePiece model with a probability each.
+    """The pieces of a SentencePiece model with a probability each, in a prefix tree.
 
     Models of merges state ranks in place of probabilities; a piece of rank r then
-    weighs 1 / (r + 2), as word frequencies fall.
+    weighs 1 / (r + 2), as word frequencies fall. The tree lies in flat arrays: the
+    prefix at slot s goes on with a character of kind c at slot ``base[s] + c``, if
+    that slot's ``parent`` is s.
     """
 
     def __init__(self, model: bytes):
@@ -69,199 +75,236 @@ class Pieces:
             else:
                 self.text.append(p.piece.replace("▁", " ").encode() if p.type == kind.NORMAL else b"")
 
-        prefixes: dict[int, list] = {}  # hash of each prefix of a piece: its id or -1, weight, whether a longer one follows
-        self.longest = 0
+        follow: list[dict[str, int]] = [{}]  # of each prefix: the longer ones by their last character
+        whole = {}
         for piece, (i, weight) in normal.items():
-            h = 0
-            for k, c in enumerate(piece, 1):
-                h = (h * int(_ODD) + ord(c) + 1) % 2**64
-                entry = prefixes.setdefault(h, [-1, 0.0, False])
-                if k < len(piece):
-                    entry[2] = True
-                else:
-                    entry[:2] = i, weight / total
-            self.longest = max(self.longest, len(piece))
-        self.keys = np.array(sorted(prefixes), np.uint64)
-        self.ids, self.weights, self.longer = (
-            np.array([prefixes[h][k] for h in self.keys.tolist()], t) for k, t in enumerate((np.int32, np.float64, bool)))
-        slot = self._slot(self.keys)
-        self.table = np.full(1 << 21, -1, np.int32)
-        self.table[slot] = np.arange(len(self.keys))
-        self.shared = np.bincount(slot, minlength=1 << 21) > 1
-
-    @staticmethod
-    def _slot(h: np.ndarray) -> np.ndarray:
-        return ((h ^ (h >> np.uint64(29))) * _ODD) >> np.uint64(43)
-
-    def find(self, h: np.ndarray) -> np.ndarray:
-        """Index of each prefix hash, -1 where there is none."""
-        slot = self._slot(h)
-        at = self.table[slot]
-        clash = np.flatnonzero(self.shared[slot])
-        if len(clash):
-            at[clash] = np.minimum(np.searchsorted(self.keys, h[clash]), len(self.keys) - 1)
-        return np.where(self.keys[at] == h, at, -1)
+            prefix = 0
+            for c in piece:
+                if c not in follow[prefix]:
+                    follow[prefix][c] = len(follow)
+                    follow.append({})
+                prefix = follow[prefix][c]
+            whole[prefix] = i, weight / total
+        self.longest = max(map(len, normal), default=1)
+        kinds = {c: k for k, c in enumerate(sorted(set("".join(normal))), 1)}
+        self.kind = np.zeros(LITERAL_SPACE + 1, np.int64)
+        self.kind[[ord(c) for c in kinds]] = list(kinds.values())
+        self._place(follow, kinds)
+        self.ids, self.weights = np.full(len(self.base), -1, np.int32), np.zeros(len(self.base))
+        at = self.slot[list(whole)]
+        self.ids[at], self.weights[at] = [i for i, _ in whole.values()], [w for _, w in whole.values()]
+
+    def _place(self, follow: list[dict[str, int]], kinds: dict[str, int]) -> None:
+        """Give each prefix a slot: those with most followers first, at random places where all of them fit."""
+        chance, room = Random(0), 4 * len(follow)
+        taken = bytearray(room + len(kinds) + 1)
+        self.slot = np.zeros(len(follow), np.int64)
+        self.base, self.parent = np.zeros(len(taken), np.int64), np.full(len(taken), -1, np.int64)
+        self.longer = np.zeros(len(taken), bool)
+        bases = {}
+        for prefix in sorted(range(len(follow)), key=lambda p: -len(follow[p])):
+            if not follow[prefix]:
+                break
+            steps = [kinds[c] for c in follow[prefix]]
+            base = chance.randrange(room)
+            while any(taken[base + k] for k in steps):
+                base = chance.randrange(room)
+            for k in steps:
+                taken[base + k] = 1
+            bases[prefix] = base
+            self.slot[list(follow[prefix].values())] = [base + k for k in steps]
+        inner = self.slot[list(bases)]
+        self.base[inner], self.longer[inner] = list(bases.values()), True
+        for prefix in bases:
+            self.parent[self.slot[list(follow[prefix].values())]] = self.slot[prefix]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation, without the space put before it."""
         return b"".join(map(self.text.__getitem__, ids))[1:].decode(errors="replace")
 
 
+@lru_cache(1)
+def load_pieces(model: bytes) -> Pieces:
+    """The model's pieces, kept for the next tasks of this process."""
+    return Pieces(model)
+
+
 class Lattice:
-    """Pieces that may follow at each character of some words, with their probabilities given what comes before.
+    """Pieces that may follow at each place of some words, with their probabilities given what comes before.
 
-    No piece spans a space, so a text's lattice is a row of its words' lattices.
+    No piece spans a space, so a text's lattice is a row of its words' lattices. A
+    place is known by how many characters are left of its word; places with equally
+    many left lie side by side, longer words first. An edge is a place and a piece's
+    length: ``place * width + length - 1``. Lengths at which there is no piece have no share.
     """
 
-    def __init__(self, pieces: Pieces, words: list[str]):
-        codes = np.frombuffer("".join(f" {w}\0" for w in words).encode("utf-32-le"), "<u4").astype(np.int64)
-        size = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        ends = np.cumsum(size) - 1
-        self.start = ends - size + 1
+    def __init__(self, pieces: Pieces, words: pa.Array):
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar("\0 ", words.type))[0].as_py()
+        codes = np.frombuffer(f" {joined}\0".encode("utf-32-le"), "<i4").copy()
+        self.size = pc.utf8_length(words).to_numpy().astype(np.int64) + 1
+        ends = np.cumsum(self.size + 1) - 1
         codes[codes == SPACE] = LITERAL_SPACE
-        codes[self.start], codes[ends] = SPACE, END
-        self.final = codes == END
-
-        count = np.zeros(len(codes), np.int64)
-        found = []
-        at, h = np.flatnonzero(~self.final), np.uint64(0)
-        for n in range(1, pieces.longest + 1):
-            h = h * _ODD + (codes[at + n - 1] + 1).astype(np.uint64)
-            entry = pieces.find(h)
-            piece = np.where(entry >= 0, pieces.ids[entry], -1)
-            weight = pieces.weights[entry]
-            if n == 1:  # a character that is no piece is written as its bytes
-                missing = piece < 0
-                char = np.where(codes[at] == SPACE, 32, np.where(codes[at] == LITERAL_SPACE, SPACE, codes[at]))
-                piece, weight = np.where(missing, -1 - char, piece).astype(np.int32), np.where(missing, FALLBACK, weight)
-                good = slice(None)
-            else:
-                good = piece >= 0
-            found.append((at[good], count[at[good]], n, piece[good], weight[good]))
-            count[at[good]] += 1
-            on = (entry >= 0) & pieces.longer[entry]
-            at, h = at[on], h[on]
-            if not len(at):
-                break
-        self.count, self.first = count, np.cumsum(count) - count
-        total = int(count.sum())
-        self.next, self.piece, self.share = np.empty(total, np.int64), np.empty(total, np.int32), np.empty(total)
-        for at, rank, n, piece, weight in found:
-            edge = self.first[at] + count[at] - 1 - rank  # longest first
-            self.next[edge], self.piece[edge], self.share[edge] = at + n, piece, weight
-        self._condition(ends, size - 1, pieces.longest)
-
-    def _condition(self, ends: np.ndarray, length: np.ndarray, longest: int) -> None:
+        codes[ends - self.size], codes[ends] = SPACE, END
+        order = np.argsort(-self.size, kind="stable")
+        self.rank = np.empty(len(words), np.int64)
+        self.rank[order] = np.arange(len(words))
+        many = np.cumsum(np.bincount(self.size, minlength=1)[::-1])[::-1].copy()  # words with this many characters at least
+        many[0] = len(words)
+        self.row = np.cumsum(many) - many
+        self.bits = max(1, (pieces.longest - 1).bit_length())
+        self.width = 1 << self.bits
+
+        left = np.repeat(np.arange(len(many)), many)
+        at = ends[order][np.arange(len(left)) - self.row[left]] - left
+        char = codes[at]  # a character that is no piece is written as its bytes
+        self.piece = np.zeros((self.width, len(at)), np.int32)
+        self.share = np.zeros((self.width, len(at)))
+        self.piece[0] = -1 - np.where(char == SPACE, 32, np.where(char == LITERAL_SPACE, SPACE, char))
+        self.share[0] = FALLBACK
+        kinds, slot, place = pieces.kind[codes], np.zeros(len(at), np.int64), np.arange(len(at))
+        for n in range(pieces.longest):
+            onward = pieces.base[slot] + kinds[at]
+            on = np.flatnonzero(pieces.parent[onward] == slot)
+            slot, at, place = onward[on], at[on], place[on]
+            piece = pieces.ids[slot]
+            good = np.flatnonzero(piece >= 0)
+            self.piece[n, place[good]], self.share[n, place[good]] = piece[good], pieces.weights[slot[good]]
+            on = np.flatnonzero(pieces.longer[slot])
+            slot, at, place = slot[on], at[on] + 1, place[on]
+        self._condition(many)
+
+    def _condition(self, many: np.ndarray) -> None:
         """Turn weights into probabilities by the mass of all ways to go on, summed from the words' ends."""
-        mass = np.ones(len(self.count))
-        ends = ends[np.argsort(-length, kind="stable")]
-        longer = np.cumsum(np.bincount(length)[::-1])[::-1]  # words of this length at least
-        for back in range(1, len(longer)):
-            at = ends[:longer[back]] - back
-            edges = [(slice(None), self.first[at])]
-            for k in range(1, int(self.count[at].max())):
-                more = np.flatnonzero(self.count[at] > k)
-                edges.append((more, self.first[at[more]] + k))
-            total = np.zeros(len(at))
-            for some, edge in edges:
-                self.share[edge] *= mass[self.next[edge]]
-                total[some] += self.share[edge]
-            for some, edge in edges:
-                self.share[edge] /= total[some]
-            mass[at] = total
-            if back % 32 == 0:  # only ratios of what a piece can reach count; keep long words within range
-                near = at[:, None] + np.arange(min(back, longest))
-                mass[near] /= total[:, None]
-
-    def walk(self, at: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Draw a path from each place to its word's end: places and edges one path after the other, and the paths' lengths."""
-        steps, lengths = [], np.zeros(len(at), np.int64)
-        who = np.arange(len(at))
+        mass = np.ones(self.share.shape[1])
+        self.upto = np.full((len(mass), self.width), 2, np.float32)
+        for left in range(1, len(many)):
+            reach = min(left, self.width)
+            rows = self.row[left - reach:left][::-1, None]
+            for begin in range(0, int(many[left]), BLOCK):
+                end = min(begin + BLOCK, int(many[left]))
+                here = slice(self.row[left] + begin, self.row[left] + end)
+                onward = rows + np.arange(begin, end)
+                ways = self.share[:reach, here]
+                ways *= mass[onward]
+                total = ways.sum(axis=0)
+                ways /= total
+                mass[here] = total
+                sums = np.cumsum(ways, axis=0)
+                sums[sums >= sums[-1]] = 2
+                self.upto[here, :reach] = sums.T
+                if left % 32 == 0:  # only ratios of what a piece can reach count; keep long words within range
+                    mass[onward] /= total
+                    mass[here] = 1
+        self.upto = self.upto.reshape(-1)
+
+    def of(self, table: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """What ``piece`` or ``share`` holds for some edges."""
+        return table.reshape(-1)[(edges & (self.width - 1)) * table.shape[1] + (edges >> self.bits)]
+
+    def walk(self, rank: np.ndarray, left: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Draw a path from each place to its word's end: edges and characters left before them, one path after the other, and the paths' lengths."""
+        steps, lengths = [], np.zeros(len(rank), np.int64)
+        who = np.arange(len(rank))
         while len(who):
             seeds = seeds + _ODD
-            left, edge = _mix(seeds), self.first[at]
-            last = edge + self.count[at] - 1
-            left -= self.share[edge]
-            on = np.flatnonzero((left >= 0) & (edge < last))
-            while len(on):
-                edge[on] += 1
-                left[on] -= self.share[edge[on]]
-                on = on[(left[on] >= 0) & (edge[on] < last[on])]
-            steps.append((who, at, edge))
+            chance = _mix(seeds).astype(np.float32)
+            place = self.row[left] + rank
+            edge = place << self.bits
+            for bit in reversed(range(self.bits)):  # bisection: the first edge whose running total exceeds the chance
+                edge += (self.upto[edge + ((1 << bit) - 1)] <= chance).astype(np.int64) << bit
+            steps.append((who, left, edge))
             lengths[who] += 1
-            at = self.next[edge]
-            go = ~self.final[at]
-            who, at, seeds = who[go], at[go], seeds[go]
+            left = left - (edge & (self.width - 1)) - 1
+            go = np.flatnonzero(left)
+            who, rank, left, seeds = who[go], rank[go], left[go], seeds[go]
         first, total = np.cumsum(lengths) - lengths, int(lengths.sum())
-        places, edges = np.empty(total, np.int64), np.empty(total, np.int64)
-        for step, (who, at, edge) in enumerate(steps):
-            places[first[who] + step], edges[first[who] + step] = at, edge
-        return places, edges, lengths
+        before, edges = np.empty(total, np.int64), np.empty(total, np.int64)
+        for step, (who, left, edge) in enumerate(steps):
+            at = first[who] + step
+            before[at], edges[at] = left, edge
+        return edges, before, lengths
 
-    def turns(self, places: np.ndarray, taken: np.ndarray, before: np.ndarray, value: np.ndarray, seeds: np.ndarray) -> tuple:
+    def turns(self, taken: np.ndarray, before: np.ndarray, value: np.ndarray, seeds: np.ndarray) -> tuple:
         """The edges not taken at some places of paths: which place, edge, log-mass and noisy value.
 
-        ``before`` is the log-probability of the path up to the place. The noise is
-        Gumbel noise held below the path's own ``value``, the largest one there.
+        ``before`` is the log-probability of the path up to the place, ``value`` the
+        largest noisy value of its edges not taken. The noise is Gumbel noise, moved
+        so that the largest value of each place is the given one.
         """
-        n = self.count[places]
-        which = np.repeat(np.arange(len(places)), n)
-        rank = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
-        edge = self.first[places][which] + rank
-        other = np.flatnonzero((edge != taken[which]) & (self.share[edge] > 0))
-        which, edge, rank = which[other], edge[other], rank[other]
-        mass = before[which] + np.log(self.share[edge])
-        uniform = _mix(seeds[which] + rank.astype(np.uint64) * _ODD)
-        return which, edge, mass, mass - np.log(np.exp(mass - value[which]) - np.log(np.maximum(uniform, 1e-300)))
+        edges = ((taken & -self.width)[:, None] + np.arange(self.width)).reshape(-1)
+        share = self.of(self.share, edges)
+        other = np.flatnonzero((edges != np.repeat(taken, self.width)) & (share > 0))
+        which, edge = other >> self.bits, edges[other]
+        mass = before[which] + np.log(share[other])
+        free = mass + _gumbel(seeds[which] + ((edge & (self.width - 1)) + 1).astype(np.uint64) * _ODD)
+        largest = np.full(len(taken), -np.inf)
+        np.maximum.at(largest, which, free)
+        with np.errstate(divide="ignore"):
+            lower = value[which] - free + np.log1p(-np.exp(free - largest[which]))
+        return which, edge, mass, value[which] - np.maximum(lower, 0) - np.log1p(np.exp(-np.abs(lower)))
+
+
+def _gumbel(seeds: np.ndarray) -> np.ndarray:
+    return -np.log(-np.log(np.maximum(_mix(seeds), 1e-300)))
+
+
+def _largest(values: np.ndarray, n: int) -> np.ndarray:
+    return np.argpartition(-values, n - 1)[:n] if len(values) > n else np.arange(len(values))
 
 
 def sample_slice(pieces: Pieces, keys: list[str], found: list[str], k: int, seed: int) -> list[list[tuple[np.ndarray, float, float]]]:
     """For each text its samples: piece ids, log-probability and log of the inclusion probability."""
-    numbers: dict[str, int] = {}
-    words = [np.array([numbers.setdefault(w, len(numbers)) for w in t.split(" ")] if t else [], np.int64) for t in found]
-    lattice = Lattice(pieces, list(numbers))
+    split = pc.split_pattern(pa.array([t or None for t in found], pa.large_string()), " ")
+    numbered = split.flatten().dictionary_encode()
+    lattice = Lattice(pieces, numbered.dictionary)
+    words = np.split(numbered.indices.to_numpy().astype(np.int64), np.cumsum(split.value_lengths().fill_null(0).to_numpy())[:-1])
     own = [xxhash.xxh3_64_intdigest(key.encode(), seed) for key in keys]
-    # open parts of each text: noisy value (negated), log-mass, pieces so far, word and place to go on from
-    first = -np.log(-np.log(np.maximum(_mix(np.array(own, np.uint64)), 1e-300)))
-    agenda = [[(-g, 0.0, 0, np.zeros(0, np.int32), 0, None)] for g in first.tolist()]
+    # open parts of each text: noisy value (negated), log-mass, pieces so far, word to go on from and characters left of it
+    first = _gumbel(np.array(own, np.uint64))
+    agenda = [[(-g, 0.0, 0, np.zeros(0, np.int32), 0, 0)] for g in first.tolist()]
     samples: list[list[tuple]] = [[] for _ in found]
     for turn in range(k):
         now = [i for i, parts in enumerate(agenda) if parts]
         if not now:
             break
         parts = [heappop(agenda[i]) for i in now]
-        starts, seeds = [], []
-        for i, (*_, word, at) in zip(now, parts):
-            start = lattice.start[words[i][word:]]
-            if at is not None:
-                start[0] = at
-            starts.append(start)
+        starts, lefts, seeds = [], [], []
+        for i, (*_, word, left) in zip(now, parts):
+            starts.append(words[i][word:])
+            lefts.append(lattice.size[starts[-1]])
+            if left:
+                lefts[-1][0] = left
             counter = np.arange(word, len(words[i]), dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)
             seeds.append(counter + np.uint64((own[i] + 0x5851F42D4C957F2D * (turn + 1)) % 2**64))
-        places, edges, lengths = lattice.walk(np.concatenate(starts), np.concatenate(seeds))
-        drawn, logs = lattice.piece[edges], np.log(lattice.share[edges])
+        edges, lefts, lengths = lattice.walk(lattice.rank[np.concatenate(starts)], np.concatenate(lefts), np.concatenate(seeds))
+        drawn, logs = lattice.of(lattice.piece, edges), np.log(lattice.of(lattice.share, edges))
         ends = np.r_[0, np.cumsum(lengths)][np.cumsum([0, *map(len, starts)])]
         text = np.repeat(np.arange(len(now)), np.diff(ends))
         mass = np.array([p[1] for p in parts])
         sums = np.r_[0.0, np.cumsum(logs)]
         before = sums[:-1] - sums[ends[:-1]][text] + mass[text]
-        near = np.flatnonzero((before > NEGLIGIBLE) & (lattice.count[places] > 1))
+        # all ways not taken at a place share one noisy value at first, held below the path's; only the largest are told apart
+        near = np.flatnonzero((before > NEGLIGIBLE) & (logs < 0))
         noise = np.array([own[i] for i in now], np.uint64)[text[near]] ^ _spread(near - ends[:-1][text[near]], turn)
-        which, edge, other_mass, other_value = lattice.turns(
-            places[near], edges[near], before[near], -np.array([p[0] for p in parts])[text[near]], noise)
+        mass_left = before[near] + np.log(-np.expm1(logs[near]))
+        value = np.array([-p[0] for p in parts])[text[near]]
+        value = mass_left - np.log(np.exp(mass_left - value) - np.log(np.maximum(_mix(noise), 1e-300)))
+        cuts = np.searchsorted(text[near], np.arange(len(now) + 1))
+        top = np.concatenate([_largest(value[i:j], k - turn) + i for i, j in zip(cuts, cuts[1:])])
+        near = near[top]
+        which, edge, other_mass, other_value = lattice.turns(edges[near], before[near], value[top], noise[top])
         cuts = np.searchsorted(text[near][which], np.arange(len(now) + 1))
         word_of = np.repeat(np.arange(len(lengths)), lengths)
         first_word = np.cumsum([0, *map(len, starts)])
         for n, (i, part) in enumerate(zip(now, parts)):
             ids = np.concatenate([part[3], drawn[ends[n]:ends[n + 1]]])
             samples[i].append((ids, part[1] + float(sums[ends[n + 1]] - sums[ends[n]])))
-            value = other_value[cuts[n]:cuts[n + 1]]
-            best = np.argpartition(-value, k - turn - 1)[:k - turn] if len(value) > k - turn else np.arange(len(value))
-            for j in (best + cuts[n]).tolist():
+            for j in (_largest(other_value[cuts[n]:cuts[n + 1]], k - turn) + cuts[n]).tolist():
                 token = int(near[which[j]])
-                word, at = part[4] + int(word_of[token] - first_word[n]), int(lattice.next[edge[j]])
-                path = np.append(ids[:len(part[3]) + token - ends[n]], lattice.piece[edge[j]])
-                onward = (word + 1, None) if lattice.final[at] else (word, at)
+                word = part[4] + int(word_of[token] - first_word[n])
+                left = int(lefts[token] - edge[j] % lattice.width) - 1
+                path = np.append(ids[:len(part[3]) + token - ends[n]], lattice.of(lattice.piece, edge[j]))
+                onward = (word, left) if left else (word + 1, 0)
                 heappush(agenda[i], (-float(other_value[j]), float(other_mass[j]), turn * k + j, path, *onward))
     return [[(_bytes_for(ids, pieces), log_p, _log_inclusion(log_p, -parts[0][0] if parts else None)) for ids, log_p in rows]
             for rows, parts in zip(samples, agenda)]
@@ -276,11 +319,15 @@ def _bytes_for(ids: np.ndarray, pieces: Pieces) -> np.ndarray:
     missing = ids < 0
     if not missing.any():
         return ids
-    if ids.min() >= -128:
-        ids[missing] = pieces.bytes[-1 - ids[missing]]
+    codes = -1 - ids[missing]
+    if codes.max() < 0x80:
+        ids[missing] = pieces.bytes[codes]
         return ids
-    parts = ([i] if i >= 0 else pieces.bytes[list(chr(-1 - i).encode())].tolist() for i in ids.tolist())
-    return np.array(list(chain.from_iterable(parts)), np.int32)
+    size = np.ones(len(ids), np.int64)
+    size[missing] += (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
+    spread = np.repeat(ids, size)
+    spread[spread < 0] = pieces.bytes[np.frombuffer(codes.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)]
+    return spread
 
 
 def _log_inclusion(log_probability: float, limit: float | None) -> float:
@@ -304,7 +351,7 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int = SAMPLES, seed:
     kind = pa.list_(pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(shared.value)
+        pieces = load_pieces(shared.value)
         for batch in batches:
             ids, found = batch.column("doc_id"), texts(batch, "text")
             for i, j in slices([len(t) for t in found], SLICE_CHARS):
