@@ -1,9 +1,9 @@
-"""Passages that repeat across documents, found with a sparse suffix array.
+"""Passages that repeat across documents, found by the hashes of all runs of words.
 
-Only suffixes that start at content-selected places (minimisers of word
-k-grams) are kept. Equal passages select equal places, so their suffixes become
-neighbours when sorted; neighbours are compared word by word and the match is
-extended to both sides.
+Consecutive runs of MIN_WORDS words that have the same least word k-gram make up
+a stretch, named by that k-gram. Equal runs lie in stretches of one name, so a name that
+one document alone has needs no further look. Where all stretches of a name are
+equal they are repeated as a whole; otherwise their runs are compared one by one.
 """
 
 from __future__ import annotations
@@ -21,10 +21,8 @@ from menucast.session import cut_lineage
 
 MIN_WORDS = 51
 GRAM_WORDS = 32
-#: Every run of MIN_WORDS words has this many k-grams, and the least of them is selected.
+#: Every run of MIN_WORDS words has this many k-grams.
 WINDOW = MIN_WORDS - GRAM_WORDS + 1
-#: A key with more suffixes than this is dealt over several tasks.
-GROUP_ROWS = 1000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -41,147 +39,120 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def minimisers(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(place, k-gram hash) of the selected suffixes; none for texts shorter than MIN_WORDS."""
-    if len(words) < MIN_WORDS:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_ODD, len(words)), dtype=np.uint64)])
-    grams = (sums[GRAM_WORDS:] - sums[:-GRAM_WORDS]) * _powers(_INVERSE, len(sums) - GRAM_WORDS)
-    grams ^= grams >> np.uint64(31)
-    grams *= np.uint64(0xBF58476D1CE4E5B9)
-    grams ^= grams >> np.uint64(29)
-    least = _sliding(np.minimum, grams)
-    top = _sliding(np.maximum, np.concatenate([np.zeros(WINDOW - 1, np.uint64), least, np.zeros(WINDOW - 1, np.uint64)]))
-    places = np.flatnonzero(top == grams)
-    return places, grams[places]
-
-
-def _sliding(pick, values: np.ndarray) -> np.ndarray:
-    """Minimum or maximum of every WINDOW values in a row, by doubling."""
+class Stretches:
+    """The stretches of a text: ``names``, first runs ``starts`` and, one behind the last run, ``ends``."""
+
+    def __init__(self, text: str):
+        words = word_hashes(text)
+        self.starts = self.ends = np.zeros(0, np.int64)
+        self.names = np.zeros(0, np.uint64)
+        if len(words) < MIN_WORDS:
+            return
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(_ODD, len(words)), dtype=np.uint64)])
+        self._shifts = _powers(_INVERSE, len(self._sums))
+        places = np.arange(len(words) - GRAM_WORDS + 1)
+        least = _sliding_minimum(self._hashes(places, places + GRAM_WORDS))
+        cuts = np.flatnonzero(np.r_[True, least[1:] != least[:-1], True])
+        self.starts, self.ends = cuts[:-1], cuts[1:]
+        self.names = least[self.starts]
+
+    def _hashes(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of the words from ``begin`` to ``end``, wherever they stand."""
+        out = (self._sums[end] - self._sums[begin]) * self._shifts[begin]
+        out ^= out >> np.uint64(31)
+        out *= np.uint64(0xBF58476D1CE4E5B9)
+        return out ^ (out >> np.uint64(29))
+
+    def digests(self) -> np.ndarray:
+        """A hash of all words of each stretch."""
+        return self._hashes(self.starts, self.ends + MIN_WORDS - 1) if len(self.starts) else self.names
+
+    def runs(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, hash) of each run in the stretches of these names."""
+        chosen = np.repeat(np.isin(self.names, names), self.ends - self.starts)
+        places = np.flatnonzero(chosen)
+        return places, self._hashes(places, places + MIN_WORDS) if len(places) else self.names[:0]
+
+
+def _sliding_minimum(values: np.ndarray) -> np.ndarray:
+    """Minimum of every WINDOW values in a row, by doubling."""
     out, size = values, 1
     while size < WINDOW:
         step = min(size, WINDOW - size)
-        out = pick(out[:-step], out[step:])
+        out = np.minimum(out[:-step], out[step:])
         size += step
     return out
 
 
-def _context(words: np.ndarray, at: int) -> tuple[bytes, bytes]:
-    """Word hashes from ``at`` to the right, and from there to the left, nearest first; 0 beyond the text."""
-    short = words.astype(">u4") | 1
-    right, left = np.zeros(GRAM_WORDS + WINDOW, ">u4"), np.zeros(WINDOW, ">u4")
-    part = short[at:at + len(right)]
-    right[:len(part)] = part
-    part = short[max(0, at - WINDOW):at][::-1]
-    left[:len(part)] = part
-    return right.tobytes(), left.tobytes()
-
+def _new_here(values: np.ndarray) -> np.ndarray:
+    """True where a value stands for the first time."""
+    out = np.zeros(len(values), bool)
+    out[np.unique(values, return_index=True)[1]] = True
+    return out
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common prefix of each pair of rows; 0 is no word."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
 
+def _holders(rows: DataFrame, key: str, *more) -> DataFrame:
+    """The first and the last document of each key that several have, where it stands in them, and the key's rows ``n``."""
+    once = F.when(F.col("new"), F.col("doc_id"))
+    return cut_lineage(
+        rows.groupBy(key).agg(
+            F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+            F.min_by("at", once).alias("low_at"), F.max_by("at", once).alias("high_at"), *more).where("low < high"), "holders")
 
-def neighbour_matches(group: np.ndarray, doc: np.ndarray, at: np.ndarray, right: np.ndarray, left: np.ndarray) -> list[np.ndarray]:
-    """Compare each sorted suffix with the nearest ones of other documents, before and after it.
 
-    Returns doc, start, end, other doc and its start, for common passages of MIN_WORDS or more.
-    """
-    n = len(doc)
-    here = np.arange(n)
-    new = np.r_[True, (doc[1:] != doc[:-1]) | (group[1:] != group[:-1])] if n else np.zeros(0, bool)
-    starts = np.flatnonzero(new)
-    run = np.cumsum(new) - 1
-    before, after = starts[run] - 1, np.r_[starts[1:], n][run] if n else here
-    out = []
-    for other in (before, after):
-        i = here[(other >= 0) & (other < n)]
-        i = i[group[i] == group[other[i]]]
-        j = other[i]
-        to_right, to_left = _common(right[i], right[j]), _common(left[i], left[j])
-        good = (to_right >= GRAM_WORDS) & (to_right + to_left >= MIN_WORDS)
-        i, j, to_right, to_left = i[good], j[good], to_right[good], to_left[good]
-        out.append(np.stack([doc[i], at[i] - to_left, at[i] + to_right, doc[j], at[j] - to_left]))
-    return list(np.concatenate(out, axis=1))
+def _shared(rows: DataFrame, holders: DataFrame, key: str) -> DataFrame:
+    """Each row of a shared key as a passage, beside the first document that has it, or the last one if it is the first."""
+    is_first = F.col("doc_id") == F.col("low")
+    return spread_join(rows, holders, key, "n").select(
+        "doc_id", F.col("at").alias("first_word"), (F.col("at") + F.col("runs") + (MIN_WORDS - 1)).alias("end_word"),
+        F.when(is_first, F.col("high")).otherwise(F.col("low")).alias("other_doc_id"),
+        F.when(is_first, F.col("high_at")).otherwise(F.col("low_at")).alias("other_first_word"), is_first.alias("is_first"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of MIN_WORDS or more words that a document shares with another one.
 
     Returns doc_id, first_word, end_word, other_doc_id, other_first_word and
-    is_first (no document with a smaller id was seen to share it), overlapping
-    matches merged. Words end at ASCII white space and must be equal. Repeats
+    is_first (of all documents that hold it, this one has the smallest id).
+    Overlapping matches are merged if is_first is the same for them. Words end at
+    ASCII white space; runs with equal 64-bit hashes count as equal. Repeats
     inside one document don't count, nor do null, empty or shorter texts; rows
     without an id are left out, and rows that share an id are one document.
     """
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [minimisers(word_hashes(t)) for t in texts(batch, "text")]
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(places) for places, _ in found])
-            places, keys = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids), pa.array(places.astype(np.int32))], ["key", "doc_id", "at"])
-
-    suffixes = cut_lineage(chosen.mapInArrow(select, "key long, doc_id long, at int"), "suffixes")
-    shared = cut_lineage(
-        suffixes.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        .where("low < high").select("key", "n"), "suffixes")
-    places = (spread_join(suffixes, shared, "key", "n").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("at", "key", "n")).alias("places")))  # as many as the text has words at most
-
-    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "part", "doc_id", "at", "right", "left"]
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc, text, found in zip(batch.column("doc_id").to_pylist(), texts(batch, "text"), batch.column("places").to_pylist()):
-                words = word_hashes(text).astype(np.uint32)
-                for p in found:
-                    if p["at"] + GRAM_WORDS <= len(words):
-                        near = words[max(0, p["at"] - WINDOW):p["at"] + GRAM_WORDS + WINDOW]
-                        part = xxhash.xxh32_intdigest(str(doc)) % (1 + p["n"] // GROUP_ROWS)
-                        rows.append((p["key"], part, doc, p["at"], *_context(near, min(p["at"], WINDOW))))
-            if rows:
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            for doc, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "text")):
+                found = Stretches(text)
+                if len(found.names):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found.names.view(np.int64)), pa.array(np.full(len(found.names), doc)), pa.array(found.starts.astype(np.int32)),
+                         pa.array((found.ends - found.starts).astype(np.int32)), pa.array(found.digests().view(np.int64)), pa.array(_new_here(found.names))],
+                        ["name", "doc_id", "at", "runs", "digest", "new"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys = batch.column("key").to_numpy()
-            cut = int(np.flatnonzero(keys == keys[-1])[0])  # the last key's rows may go on in the next batch
-            if cut or (held and held[-1].column("key")[-1].as_py() != keys[0]):
-                yield _compared([*held, batch.slice(0, cut)])
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield _compared(held)
-
-    sorted_suffixes = (
-        chosen.join(places, "doc_id")
-        .mapInArrow(surround, "key long, part int, doc_id long, at int, right binary, left binary")
-        .repartition("key", "part").sortWithinPartitions("key", "part", "right", "left", "doc_id", "at"))
-    matches = sorted_suffixes.mapInArrow(
-        compare, "doc_id long, first_word long, end_word long, other_doc_id long, other_first_word long")
-
-    by_place = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
+            for doc, text, names in zip(batch.column("doc_id").to_pylist(), texts(batch, "text"), batch.column("names").to_pylist()):
+                places, hashes = Stretches(text).runs(np.array(names, np.int64).view(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), pa.array(np.full(len(places), doc)), pa.array(places.astype(np.int32)), pa.array(_new_here(hashes))],
+                    ["run", "doc_id", "at", "new"])
+
+    stretches = cut_lineage(chosen.mapInArrow(split, "name long, doc_id long, at int, runs int, digest long, new boolean"), "stretches")
+    named = _holders(stretches, "name", (F.min("digest") == F.max("digest")).alias("alike"))
+    whole = _shared(stretches, named.where("alike"), "name")
+
+    differing = spread_join(stretches.select("name", "doc_id"), named.where("not alike").select("name", "n"), "name", "n")
+    names = differing.groupBy("doc_id").agg(F.collect_set("name").alias("names"))  # as many as the text has words at most
+    runs = cut_lineage(chosen.join(names, "doc_id").mapInArrow(compare, "run long, doc_id long, at int, new boolean"), "runs")
+    single = _shared(runs.withColumn("runs", F.lit(1)), _holders(runs, "run"), "run")
+
+    by_place = Window.partitionBy("doc_id", "is_first").orderBy("first_word", "end_word")
     reach = F.max("end_word").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
-    runs = matches.withColumn("starts", F.coalesce(F.col("first_word") > reach, F.lit(True)).cast("int"))
-    runs = runs.withColumn("run", F.sum("starts").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy("doc_id", "run").agg(
-        F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word"), F.min("other_doc_id").alias("other_doc_id"),
-        F.min_by("other_first_word", F.struct("other_doc_id", "other_first_word")).alias("other_first_word"),
-    ).drop("run").withColumn("is_first", F.col("doc_id") < F.col("other_doc_id"))
-
-
-def _compared(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    table = pa.Table.from_batches(batches).combine_chunks()
-    key, part, doc, at = (table[c].to_numpy() for c in ("key", "part", "doc_id", "at"))
-    right, left = (np.frombuffer(b"".join(table[c].to_pylist()), ">u4").reshape(table.num_rows, -1) for c in ("right", "left"))
-    group = np.cumsum(np.r_[0, (key[1:] != key[:-1]) | (part[1:] != part[:-1])]) if len(key) else key
-    found = neighbour_matches(group, doc, at.astype(np.int64), right, left)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(x) for x in found], ["doc_id", "first_word", "end_word", "other_doc_id", "other_first_word"])
+    matches = whole.unionByName(single).withColumn("starts", F.coalesce(F.col("first_word") > reach, F.lit(True)).cast("int"))
+    matches = matches.withColumn("passage", F.sum("starts").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
+    return matches.groupBy("doc_id", "is_first", "passage").agg(
+        F.min("first_word").cast("long").alias("first_word"), F.max("end_word").cast("long").alias("end_word"), F.min("other_doc_id").alias("other_doc_id"),
+        F.min_by("other_first_word", F.struct("other_doc_id", "other_first_word")).cast("long").alias("other_first_word"),
+    ).select("doc_id", "first_word", "end_word", "other_doc_id", "other_first_word", "is_first")

@@ -43,3 +43,12 @@ def test_repeats_inside_one_document_and_odd_rows(spark):
     one = " ".join(words(60, 3))
     assert repeated_passages(documents(spark, [*ODD_TEXTS, (20, f"{one} x {one}")])).count() == 0
     assert repeated_passages(documents(spark, [])).count() == 0
+
+
+def test_a_passage_that_one_document_repeats_often(spark):
+    """Made-up texts: one word over and over, and a passage 1,500 times in one document and once in others."""
+    passage = " ".join(words(60, 4))
+    docs = documents(spark, [(1, "same " * 30_000), (2, "same " * 30_000), (3, f"{passage} " * 1500), *((i, f"{i} {passage}") for i in range(4, 12))])
+    found = repeated_passages(docs).collect()
+    assert {(r.doc_id, r.first_word, r.end_word) for r in found} == {
+        (1, 0, 30_000), (2, 0, 30_000), (3, 0, 90_000), *((i, 1, 61) for i in range(4, 12))}
