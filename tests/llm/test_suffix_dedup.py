@@ -52,3 +52,13 @@ def test_a_passage_that_one_document_repeats_often(spark):
     found = repeated_passages(docs).collect()
     assert {(r.doc_id, r.first_word, r.end_word) for r in found} == {
         (1, 0, 30_000), (2, 0, 30_000), (3, 0, 90_000), *((i, 1, 61) for i in range(4, 12))}
+
+
+def test_two_documents_share_more_than_a_common_notice(spark):
+    notice = words(40, 5)
+    texts = {i: words(20, 1000 + i) + notice + words(20, 10_000 + i) for i in range(1500)}
+    pairs = [(2 * k, 1499 - 2 * k) for k in range(20)]
+    for k, (a, b) in enumerate(pairs):
+        texts[a][9:20] = texts[b][9:20] = words(11, 20_000 + k)
+    found = repeated_passages(documents(spark, [(i, " ".join(t)) for i, t in texts.items()])).collect()
+    assert {r.doc_id for r in found if r.first_word <= 9 and r.end_word >= 60} >= {i for pair in pairs for i in pair}
