@@ -62,3 +62,12 @@ def test_two_documents_share_more_than_a_common_notice(spark):
         texts[a][9:20] = texts[b][9:20] = words(11, 20_000 + k)
     found = repeated_passages(documents(spark, [(i, " ".join(t)) for i, t in texts.items()])).collect()
     assert {r.doc_id for r in found if r.first_word <= 9 and r.end_word >= 60} >= {i for pair in pairs for i in pair}
+
+
+def test_one_document_is_the_first_to_hold_a_passage(spark):
+    for size in (51, 60, 200):
+        passage = words(size, 6)
+        docs = documents(spark, [(i, " ".join(words(20, 1000 + i) + passage + words(20, 10_000 + i))) for i in range(1500)])
+        found = repeated_passages(docs).where(f"first_word <= 20 and end_word >= {20 + size}")
+        assert [r.doc_id for r in found.where("is_first").collect()] == [0]
+        assert found.where("not is_first and other_doc_id = 0 and other_first_word <= 20").count() == 1499
