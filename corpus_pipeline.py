@@ -8,36 +8,57 @@ tables (documents, labels, benchmark) is the input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from menucast.llm import decontaminate, exact_dedup, piece_sampling, simhash, toxicity
 from menucast.llm.queries import piece_model
 from menucast.session import cut_lineage
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``rejected``; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+#: Number of a row, which stands for it while a filter decides; ids may be missing or repeat.
+ROW = "pipeline_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number for each row, rising with doc_id; rows without an id come last."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    return cut_lineage(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with the number as doc_id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Numbered rows less those whose number is a doc_id in ``rejected``."""
+    return rows.join(rejected.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic."""
-    scored = toxicity.label_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _without(docs, cut_lineage(scored.where("predicted = 1"), "rejected"))
+    rows = _numbered(docs)
+    sample = F.broadcast(toxicity.label_sample(spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    model = toxicity.fit_toxicity(rows.select("doc_id", "text").join(sample, "doc_id"))
+    return _without(rows, cut_lineage(toxicity.score_toxicity(_texts(rows), model).where("predicted = 1"), "rejected"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for each distinct text."""
-    return _without(docs, exact_dedup.deduplicate_alone(docs).where("not kept"))
+    rows = _numbered(docs)
+    return _without(rows, exact_dedup.deduplicate_alone(_texts(rows)).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    rows = _numbered(docs)
+    return _without(rows, simhash.near_duplicates(_texts(rows)).where("doc_id <> component_id"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that copy no benchmark item."""
-    return _without(docs, decontaminate.find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = _numbered(docs)
+    return _without(rows, decontaminate.find_contamination(_texts(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def sample_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
