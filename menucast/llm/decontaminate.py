@@ -23,6 +23,8 @@ WORD = re.compile(r"[^\W_]+")
 SEED_WORDS = 3
 MIN_IDENTITY = 0.8
 MIN_COVERAGE = 0.5
+#: A copy has this many words of the item at least, or all of a shorter one: half a short question is common speech.
+MIN_MATCHED = 8
 BLOCK_BYTES = 8_000_000
 
 COLUMNS = ["doc_id", "item_id", "identity", "coverage", "first_word", "end_word"]
@@ -90,13 +92,18 @@ def _grams(words: np.ndarray, base: int) -> np.ndarray:
     return np.where(known, total, 0)
 
 
+def least_matched(n_words: int) -> float:
+    """Words of an item that a passing alignment matches at least."""
+    return max(MIN_COVERAGE * n_words, min(n_words, MIN_MATCHED))
+
+
 def least_grams(n_words: int) -> int:
     """Whole n-grams that a passing alignment has at least.
 
     With m matched words and up to a quarter of m errors there are at most m / 4 + 1
     runs of matches, and each run is SEED_WORDS - 1 n-grams shorter than its words.
     """
-    matched = MIN_COVERAGE * n_words
+    matched = least_matched(n_words)
     errors = matched * (1 / MIN_IDENTITY - 1)
     return max(1, int(np.ceil(matched - (SEED_WORDS - 1) * (errors + 1))))
 
@@ -147,7 +154,7 @@ def copies(text: str, index: SeedIndex) -> Iterator[tuple[int, float, float, int
                 continue
             same, columns, first, last = align(index.items[item], words[begin:end])
             covered = begin + last
-            if same >= MIN_IDENTITY * columns and same >= MIN_COVERAGE * n:
+            if same >= MIN_IDENTITY * columns and same >= least_matched(n):
                 best = max(best or (0,), (same / n, same / columns, -begin - first, begin + last))
         if best:
             yield item, best[1], best[0], -best[2], best[3]
@@ -168,7 +175,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """One row per document and benchmark item that it copies, with the best alignment.
 
     A copy has at least MIN_IDENTITY equal words in the alignment and covers
-    MIN_COVERAGE of the item. Words are runs of letters and digits in lower case.
+    MIN_COVERAGE of the item, with MIN_MATCHED words or the whole item. Words are runs of letters and digits in lower case.
     Items and texts that are null, empty or shorter than SEED_WORDS match nothing;
     items with equal texts are each reported; repeated documents are reported for
     each row. The benchmark goes over all documents block by block.

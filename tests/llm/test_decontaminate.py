@@ -50,3 +50,11 @@ def test_odd_and_no_rows(spark):
     assert find_contamination(odd, items(spark, [None, "", "one", "x y"])).count() == 0
     assert find_contamination(odd, items(spark, [])).count() == 0
     assert find_contamination(documents(spark, []), items(spark, ["a b c d"])).count() == 0
+
+
+def test_short_items_match_as_a_whole_only(spark):
+    """Made-up questions."""
+    docs = documents(spark, [(1, "Tell me what is the best way to the river"), (2, "He asked: what is the capital of France? Nobody knew."),
+                             (3, "which of the following is a good start"), (4, "so which of the following rivers flows north through two old towns then")])
+    found = find_contamination(docs, items(spark, ["What is the capital of France?", "Which of the following rivers flows north through two old towns?"]))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 0), (4, 1)}
