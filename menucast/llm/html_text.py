@@ -49,6 +49,8 @@ HOLDERS = set("ul ol dl table tbody thead tfoot div section article main body td
 #: A path is content when its score reaches this share of the page's mean, weighted by text.
 THRESHOLD = 0.2
 SMOOTHING = (1, 2, 3, 2, 1)
+#: How much more a block in a landmark counts; little enough for a long text elsewhere to pass as well.
+LANDMARK_WEIGHT = 2
 
 
 def blocks(html: str) -> list[tuple[str, str, int, bool]]:
@@ -122,16 +124,13 @@ def main_text(html: str) -> str:
     ratios = []
     for path, _, _, landmark in page:
         size, marks, linked, n = totals[path]
-        ratios.append(size / n * (1 + marks / n) * (1 - linked / size) * (10 if landmark else 1))
+        ratios.append(size / n * (1 + marks / n) * (1 - linked / size) * (LANDMARK_WEIGHT if landmark else 1))
     scores = defaultdict(float)
     for i, (path, *_) in enumerate(page):
         near = [(w, ratios[i + k]) for k, w in enumerate(SMOOTHING, -(len(SMOOTHING) // 2)) if 0 <= i + k < len(page)]
         scores[path] += sum(w * r for w, r in near) / sum(w for w, _ in near) / totals[path][3]
     mean = sum(scores[p] * totals[p][0] for p in totals) / sum(t[0] for t in totals.values())
-    has_landmark = any(landmark and scores[path] >= THRESHOLD * mean for path, _, _, landmark in page)
-    return "\n\n".join(
-        text for path, text, _, landmark in page
-        if (landmark if has_landmark else scores[path] >= THRESHOLD * mean))
+    return "\n\n".join(text for path, text, *_ in page if scores[path] >= THRESHOLD * mean)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -29,3 +29,10 @@ def test_rows(spark):
     rows = [(1, None, None, "c"), (None, "u", "<article><p>x</p></article>", "c"), (2, "u", "", "c"), (2, "u", "", "c")]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string"))
     assert sorted((r.text, r.n_chars) for r in found.collect()) == [("", 0), ("", 0), ("", 0), ("x", 1)]
+
+
+def test_a_long_text_beside_the_landmark_stays():
+    story = [f"{i}. " + "The story goes on, as long stories do. " * 12 for i in range(20)]
+    cards = "".join(f"<div><p>Card {i}: {'one more story, in short. ' * 4}</p></div>" for i in range(6))
+    page = f"<body><div class=post>{''.join(f'<p>{p}</p>' for p in story)}</div><article>{cards}</article></body>"
+    assert [p for p in story if p.strip() not in main_text(page)] == []
