@@ -24,44 +24,83 @@ MARKS = re.compile(r"(?:[ \t]*>)+")
 INTRODUCTION = re.compile(r"^\S.{0,200}(?:wrote|writes|schrieb|a écrit|escribió)\s*:\s*$", re.I)
 
 
-def levels(text: str) -> list[str]:
-    """A message's own text, then what it quotes at each level, without marks and introductions."""
-    found: list[list[str]] = [[]]
+def _lines(text: str) -> Iterator[tuple[int, str | None]]:
+    """Level of nesting and words of each line; None for the words of an introduction."""
     lines = [(m[0].count(">"), line[m.end():]) if (m := MARKS.match(line)) else (0, line) for line in text.splitlines()]
     for i, (level, line) in enumerate(lines):
         after = next((depth for depth, rest in lines[i + 1:i + 3] if rest.strip()), 0)
-        if after > level and INTRODUCTION.match(line.strip()):
+        introduces = after > level and INTRODUCTION.match(line.strip())
+        yield level, None if introduces else line.removeprefix(" ") if level else line
+
+
+def levels(text: str) -> list[str]:
+    """A message's own text, then what it quotes at each level, without marks and introductions."""
+    found: list[list[str]] = [[]]
+    for level, line in _lines(text):
+        if line is None:
             continue
         while len(found) <= level:
             found.append([])
-        found[level].append(line.removeprefix(" ") if level else line)
+        found[level].append(line)
     return ["\n".join(part).strip() for part in found]
 
 
+def quoted_passages(text: str) -> list[tuple[int, str, str]]:
+    """(level, passage, what the passage quotes itself) of each quote, in the order they begin.
+
+    Words of a lower level and introductions end a passage; deeper quotes and empty lines don't.
+    """
+    found: list[tuple[int, list[str], list[str]]] = []
+    unfinished: list[tuple[int, list[str], list[str]]] = []  # by rising level
+    for level, line in _lines(text):
+        if line is not None and not line.strip():
+            for depth, own, _ in unfinished:
+                if depth >= level:
+                    own.append("")
+            continue
+        while unfinished and unfinished[-1][0] > level:
+            unfinished.pop()
+        if line is None or not level:
+            continue
+        if not unfinished or unfinished[-1][0] < level:
+            unfinished.append((level, [], []))
+            found.append(unfinished[-1])
+        unfinished[-1][1].append(line)
+        if len(unfinished) > 1 and unfinished[-2][0] == level - 1:
+            unfinished[-2][2].append(line)
+    return [(level, "\n".join(own).strip(), "\n".join(quoted)) for level, own, quoted in found]
+
+
 def _key(*passages: str) -> int | None:
     """Hash of passages in lower case with single spaces; None if the first one is empty."""
     plain = [" ".join(p.lower().split()) for p in passages]
     return xxhash.xxh3_64_intdigest("\n".join(plain).encode()) - 2**63 if plain[0] else None
 
 
-def _keys(parts: list[str]) -> tuple[list[int | None], list[int | None]]:
-    """What a message can be quoted by, and what it quotes, both from the surest to the weakest.
+def _keys(own: str, quoted: str) -> list[tuple[int, int, int | None]]:
+    """Keys of a text, each after its order: minus the length it stands for, and its kind.
 
     Surest is a text together with what that text quotes itself, next the whole text, then its paragraphs.
     """
-    padded = [*parts, "", ""]
+    return [(-len(own), 0, _key(own, quoted)), (-len(own), 1, _key(own)), *((-len(p), 2, _key(p)) for p in re.split(r"\n\s*\n", own))]
+
+
+def _said(text: str) -> list[int | None]:
+    """What a message can be quoted by."""
+    return [key for *_, key in _keys(*[*levels(text), ""][:2])]
 
-    def of(own: str, quoted: str) -> list[int | None]:
-        return [_key(own, quoted), _key(own), *(_key(p) for p in re.split(r"\n\s*\n", own))]
 
-    return of(padded[0], padded[1]), of(padded[1], padded[2])
+def _quoted(text: str) -> list[int]:
+    """What a message quotes: the nearest level first, in each level the longest passage first."""
+    keys = sorted((level, *key) for level, own, quoted in quoted_passages(text) for key in _keys(own, quoted) if key[2] is not None)
+    return list(dict.fromkeys(key for *_, key in keys))
 
 
 def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """(conversation_id, depth, message_id, parent_id, text) of every message, in reply order.
 
     A message answers the earliest one that said what it quotes, where ids rise
-    with time; quotes that no earlier message holds are dropped and leave it the
+    with time. Deeper quotes count where no message said the nearer ones; quotes that no earlier message holds are dropped and leave it the
     start of a conversation. Messages that say and quote the same can't be told
     apart, so answers go to the first of them. Null and empty texts start their own
     conversation; repeated rows are kept once; rows without an id are left out.
@@ -69,11 +108,11 @@ def link_quotations(messages: DataFrame, id_col: str = "message_id", text_col: s
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [levels(t) for t in texts(batch, "text")]
-            said, quoted = zip(*map(_keys, parts)) if parts else ((), ())
+            rows = texts(batch, "text")
             keys = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("message_id"), pa.array([p[0] for p in parts], pa.string()), pa.array(said, keys), pa.array(quoted, keys)],
+                [batch.column("message_id"), pa.array([levels(t)[0] for t in rows], pa.string()), pa.array(map(_said, rows), keys),
+                 pa.array(map(_quoted, rows), keys)],
                 ["message_id", "text", "said", "quoted"])
 
     chosen = messages.select(F.col(id_col).cast("long").alias("message_id"), F.col(text_col).alias("text")).where("message_id is not null")

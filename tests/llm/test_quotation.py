@@ -30,3 +30,13 @@ def test_long_threads_and_common_first_messages(spark):
     assert all(found[i].depth == i and found[i].conversation_id == 0 for i in range(70))
     assert all(found[1000 + i].parent_id == 0 for i in range(2000))
     assert link_quotations(messages(spark, [])).count() == 0
+
+
+def test_inline_answers_and_missing_parents(spark):
+    """Made-up mails: answers between quoted paragraphs, and a reply to a mail that is missing."""
+    found = by_id(link_quotations(messages(spark, [
+        (1, "First point,\nin two lines.\n\nSecond point.\n\nThird point."),
+        (2, "> First point,\n> in two lines.\nAgreed.\n> Third point.\nNever."),
+        (3, "Fine.\n\nBob wrote:\n> This mail is missing.\n>\n> Ann wrote:\n>> First point,\n>> in two lines.\n>>\n>> Second point.\n>>\n>> Third point."),
+        (4, "Good.\n> Fine.\n>> This mail is missing.")])), "message_id")
+    assert {i: (r.conversation_id, r.depth, r.parent_id) for i, r in found.items()} == {1: (1, 0, None), 2: (1, 1, 1), 3: (1, 1, 1), 4: (1, 2, 3)}
