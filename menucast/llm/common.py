@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import operator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from menucast.session import cut_lineage
+
 HEAVY_PARTS = 512
+WORD = r"[^\x20\x09-\x0D]+"
+#: Column that numbers the ranges of a sorted table, see ``in_spans``.
+SPAN = "_span"
+
+
+def word_count(text: Column | str) -> Column:
+    """Number of words between ASCII white space; 0 for null."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
 def texts(batch: pa.RecordBatch, column: str) -> list[str]:
@@ -42,3 +53,33 @@ def spread_join(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     hot = rows.join(F.broadcast(heavy), key)
     rest = rows.join(F.broadcast(heavy.select(key)), key, "left_anti").join(groups.where(~is_heavy), key)
     return hot.unionByName(rest)
+
+
+def in_spans(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``rows``, stored in ranges of ``order`` of about equal size that the column SPAN numbers in rising order.
+
+    Rows that are equal in ``order`` may lie in several ranges, so that none gets too large.
+    """
+    spread = rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(*order, "_row")
+    return cut_lineage(spread.drop("_row").withColumn(SPAN, F.spark_partition_id()), "spans")
+
+
+def running_totals(rows: DataFrame, group: str | None, order: list, totals: dict[str, Column],
+                   total: Callable = F.sum, plus: Callable = operator.add, beside: DataFrame | None = None) -> DataFrame:
+    """``rows`` with a column for each of ``totals``: the total of its values over the earlier rows of the same group.
+
+    ``rows`` is a stored table whose column SPAN rises with ``order`` within every
+    group. Totals of whole spans are added up apart, so a group of any size is
+    worked on span by span. Null is a group like any other. ``beside`` has one
+    row for each group, whose other columns are added too.
+    """
+    key = F.struct(*[group] if group else [], SPAN)
+    rows = rows.withColumn("_key", key)
+    spans = rows.groupBy("_key").agg(*[total(c).alias(f"_{n}") for n, c in totals.items()])
+    earlier = Window.partitionBy(*[f"_key.{group}"] if group else []).orderBy(f"_key.{SPAN}").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select("_key", *[F.coalesce(total(f"_{n}").over(earlier), F.lit(0)).alias(f"_{n}") for n in totals])
+    if beside is not None:
+        spans = spans.join(beside.withColumnRenamed(group, "_group"), F.col(f"_key.{group}").eqNullSafe(F.col("_group"))).drop("_group")
+    before = Window.partitionBy("_key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.select("*", *[F.coalesce(total(c).over(before), F.lit(0)).alias(n) for n, c in totals.items()]).join(spans, "_key")
+    return found.withColumns({n: plus(F.col(n), F.col(f"_{n}")) for n in totals}).drop("_key", *[f"_{n}" for n in totals])

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from menucast.llm import (decontaminate, exact_dedup, html_text, license_scan, piece_sampling, simhash, suffix_dedup,
+from menucast.llm import (decontaminate, exact_dedup, html_text, license_scan, mixing, piece_sampling, simhash, suffix_dedup,
                           toxicity, warc)
 
 
@@ -63,3 +63,8 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items that documents copy, edited copies included."""
     return decontaminate.find_contamination(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    return mixing.mix_sources(_table(spark, sf_dir, "documents"))
