@@ -25,6 +25,9 @@ MIN_IDENTITY = 0.8
 MIN_COVERAGE = 0.5
 #: A copy has this many words of the item at least, or all of a shorter one: half a short question is common speech.
 MIN_MATCHED = 8
+#: What a match and an error count. The first pair spans all edits of a copy. Where what it spans has too many, the
+#: second finds the part that passes: there an error costs just less than the four matches that go with it at MIN_IDENTITY.
+COSTS = ((2, -1), (10, -39))
 BLOCK_BYTES = 8_000_000
 
 COLUMNS = ["doc_id", "item_id", "identity", "coverage", "first_word", "end_word"]
@@ -108,22 +111,22 @@ def least_grams(n_words: int) -> int:
     return max(1, int(np.ceil(matched - (SEED_WORDS - 1) * (errors + 1))))
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int, int]:
+def align(item: np.ndarray, passage: np.ndarray, match: int = COSTS[0][0], error: int = COSTS[0][1]) -> tuple[int, int, int, int]:
     """Smith-Waterman alignment of word numbers: matched words, alignment columns, start and end in the passage."""
     n, m = len(item), len(passage)
     score = np.zeros((n + 1, m + 1), np.int32)
-    ramp = np.arange(m + 1, dtype=np.int32)
+    ramp = -error * np.arange(m + 1, dtype=np.int32)
     for i in range(1, n + 1):
         row = np.zeros(m + 1, np.int32)
-        row[1:] = np.maximum(score[i - 1, :-1] + np.where(passage == item[i - 1], 2, -1), score[i - 1, 1:] - 1)
+        row[1:] = np.maximum(score[i - 1, :-1] + np.where(passage == item[i - 1], match, error), score[i - 1, 1:] + error)
         score[i] = np.maximum(np.maximum.accumulate(row + ramp) - ramp, 0)  # gaps within the row
     i, j = divmod(int(score.argmax()), m + 1)
     end, same, columns = j, 0, 0
     while score[i, j] > 0:
         equal = item[i - 1] == passage[j - 1]
-        if score[i, j] == score[i - 1, j - 1] + (2 if equal else -1):
+        if score[i, j] == score[i - 1, j - 1] + (match if equal else error):
             i, j, same = i - 1, j - 1, same + bool(equal)
-        elif score[i, j] == score[i - 1, j] - 1:
+        elif score[i, j] == score[i - 1, j] + error:
             i -= 1
         else:
             j -= 1
@@ -152,10 +155,12 @@ def copies(text: str, index: SeedIndex) -> Iterator[tuple[int, float, float, int
             near = sum(begin <= p < end for p, *_ in found[max(0, k - 2 * n):k + 4 * n])
             if near < least_grams(n):
                 continue
-            same, columns, first, last = align(index.items[item], words[begin:end])
+            for costs in COSTS:
+                same, columns, first, last = align(index.items[item], words[begin:end], *costs)
+                if same >= MIN_IDENTITY * columns and same >= least_matched(n):
+                    best = max(best or (0,), (same / n, same / columns, -begin - first, begin + last))
+                    break
             covered = begin + last
-            if same >= MIN_IDENTITY * columns and same >= least_matched(n):
-                best = max(best or (0,), (same / n, same / columns, -begin - first, begin + last))
         if best:
             yield item, best[1], best[0], -best[2], best[3]
 

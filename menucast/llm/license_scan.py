@@ -7,7 +7,8 @@ regular expressions verify them and give their spans.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import regex
@@ -36,6 +37,9 @@ NOTICES = {
 #: One error is allowed for so many characters of a notice.
 CHARS_PER_ERROR = 10
 
+#: Windows whose matches a scanner remembers for each notice.
+KEPT_WINDOWS = 20_000
+
 #: ASCII characters other than digits and letters end a word; all others are part of one.
 WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
@@ -51,28 +55,29 @@ class NoticeScanner:
             cuts = [len(notice) * i // (allowed + 1) for i in range(allowed + 2)]
             seeds = [(notice[i:j].encode(), i) for i, j in zip(cuts, cuts[1:])]
             exact = regex.compile(rf"(?b)(?<= )(?:{regex.escape(notice, literal_spaces=True)}){{e<={allowed}}}(?= )".encode())
-            self.notices.append((label, len(notice), allowed, seeds, exact))
+            # texts repeat much of their boilerplate, and so its windows
+            verify = lru_cache(KEPT_WINDOWS)(partial(_best_match, exact))
+            self.notices.append((label, len(notice), allowed, seeds, verify))
 
     def scan(self, text: str) -> dict:
         words = text.encode().translate(WORD_BYTES).split()
         flat = b" " + b" ".join(words) + b" "
         starts, base_labels, spans = [], set(), []
         for phrase, label in self.base:
-            at = flat.find(phrase)
-            while at >= 0:
-                starts.append(flat.count(b" ", 0, at))
+            word_at = _word_counter(flat)
+            for at in _places(flat, phrase):
+                starts.append(word_at(at))
                 base_labels.add(label)
-                at = flat.find(phrase, at + 1)
-        for label, size, allowed, seeds, exact in self.notices:
-            done = 0
+        for label, size, allowed, seeds, verify in self.notices:
+            done, word_at = 0, _word_counter(flat)
             for at in sorted({p - i for seed, i in seeds for p in _places(flat, seed)}):
-                window = max(done, at - 2 * allowed - 1, 0), at + size + 2 * allowed + 2
-                found = exact.search(flat, *window) if window[0] < window[1] else None
+                begin, end = max(done, at - 2 * allowed - 1, 0), at + size + 2 * allowed + 2
+                found = verify(flat[begin:end]) if begin < end else None
                 if found:
-                    done = found.end()
-                    first = flat.count(b" ", 0, found.start()) - 1
-                    spans.append({"label": label, "first_word": first, "end_word": first + len(found[0].split()),
-                                  "errors": sum(found.fuzzy_counts), "similarity": 1 - sum(found.fuzzy_counts) / size})
+                    start, n_words, errors, length = found
+                    done = begin + start + length
+                    first = word_at(begin + start) - 1
+                    spans.append({"label": label, "first_word": first, "end_word": first + n_words, "errors": errors, "similarity": 1 - errors / size})
         return {
             "n_words": len(words), "n_base": len(starts),
             "first_word": min(starts, default=None), "last_word": max(starts, default=None),
@@ -83,6 +88,25 @@ class NoticeScanner:
         }
 
 
+def _best_match(pattern: regex.Pattern, window: bytes) -> tuple[int, int, int, int] | None:
+    """Start, words, errors and length of the match with the fewest errors."""
+    found = pattern.search(window)
+    return found and (found.start(), len(found[0].split()), sum(found.fuzzy_counts), len(found[0]))
+
+
+def _word_counter(text: bytes) -> Callable[[int], int]:
+    """Counts the spaces before a place; places must not fall, as each count goes on from the last one."""
+    last = count = 0
+
+    def spaces_before(at: int) -> int:
+        nonlocal last, count
+        count += text.count(b" ", last, at)
+        last = at
+        return count
+
+    return spaces_before
+
+
 def _places(text: bytes, seed: bytes) -> Iterator[int]:
     at = text.find(seed)
     while at >= 0:

@@ -30,6 +30,7 @@ class FmConfig:
     prefixes: tuple[int, ...] = (4, 5, 6)  # stems of inflected words, hashed beside the words
     terms: int = 3000
     least_apart: float = 4.0  # standard errors between a term's shares of toxic and clean texts
+    pair_terms: int = 500  # terms chosen for their pairs at most, the most frequent of those that are evenly spread
     factors: int = 4
     max_rows: int = 50_000
     epochs: int = 60
@@ -110,7 +111,8 @@ def fit_toxicity(labelled: DataFrame, config: FmConfig = FmConfig(), text_col: s
                  label_col: str = "toxic") -> FmModel:
     """Fit the machine on labelled texts (label 0 or 1; rows without a label are left out).
 
-    The terms that separate the labels best are chosen from their counts. More
+    The terms that separate the labels best are chosen from their counts, and
+    frequent ones, as far as there is room, for the pairs they are part of. More
     than ``max_rows`` labelled rows are refused, as their chosen terms meet in the
     driver; ``label_sample`` bounds them. Without any labelled row every score is
     0.5; with one class only, scores lean to it.
@@ -146,7 +148,10 @@ def fit_toxicity(labelled: DataFrame, config: FmConfig = FmConfig(), text_col: s
     by_term = rows.mapInArrow(counts, "term long, n0 long, n1 long").groupBy("term").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas()
     share0, share1 = (by_term.n0 + 0.5) / (n0 + 1), (by_term.n1 + 0.5) / (n1 + 1)
     apart = (share1 - share0).abs() / np.sqrt(share0 * (1 - share0).clip(1e-9) / (n0 + 1) + share1 * (1 - share1).clip(1e-9) / (n1 + 1))
-    best = by_term.assign(apart=apart).query("apart >= @config.least_apart").sort_values(["apart", "term"], ascending=[False, True]).term.to_numpy()[:config.terms]
+    # first the terms that tell the labels apart, then the most frequent, whose pairs may do so
+    ranked = by_term.assign(apart=apart.where(apart >= config.least_apart, 0), n=by_term.n0 + by_term.n1)
+    ranked = ranked.sort_values(["apart", "n", "term"], ascending=[False, False, True])
+    best = ranked.term.to_numpy()[:min(config.terms, int((ranked.apart > 0).sum()) + config.pair_terms)]
     slot[best] = np.arange(len(best))
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +189,13 @@ def label_sample(labels: DataFrame, config: FmConfig = FmConfig()) -> DataFrame:
     return known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(config.max_rows)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, config: FmConfig = FmConfig()) -> DataFrame:
+    """(text, toxic) to learn from, one for each id of ``label_sample``; of an id's several texts, the first in order."""
+    sample = F.broadcast(label_sample(labels, config))  # two numbers for each of max_rows documents
+    return docs.select("doc_id", "text").join(sample, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+
+
 def label_toxicity(docs: DataFrame, labels: DataFrame, config: FmConfig = FmConfig()) -> DataFrame:
     """Learn from the labelled documents that aren't held out, then score all: doc_id, held_out, score, predicted."""
-    sample = F.broadcast(label_sample(labels, config))  # two numbers for each of max_rows documents
-    model = fit_toxicity(docs.select("doc_id", "text").join(sample, "doc_id"), config)
+    model = fit_toxicity(labelled_texts(docs, labels, config), config)
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")

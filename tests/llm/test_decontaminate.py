@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from menucast.llm.decontaminate import align, find_contamination
+from menucast.llm.decontaminate import ERROR, MATCH, align, find_contamination
 from rows import ODD_TEXTS, documents, words
 
 
@@ -27,6 +27,37 @@ def test_exact_edited_and_partial_copies(spark):
     assert found[4].coverage == 25 / 40
 
 
+def test_a_half_copied_item_is_found_whatever_follows_it(spark):
+    item = words(40, 5)
+    loose = [w if k % 2 else "other" for k, w in enumerate(item[20:])]
+    docs = documents(spark, [(k, " ".join(words(50, 60) + before + item[:20] + after + words(50, 61))) for k, (before, after) in enumerate(
+        [([], []), ([], loose), (loose, loose), (item[:3], item[30:])])])
+    found = {r.doc_id: r for r in find_contamination(docs, items(spark, [" ".join(item)])).collect()}
+    assert set(found) == {0, 1, 2, 3} and all(r.coverage >= 0.5 and r.identity >= 0.8 for r in found.values())
+
+
+def test_agrees_with_an_alignment_of_all_pairs(spark):
+    """Made-up passages: copies of random parts with random edits."""
+    rng, pool = random.Random(6), words(400, 7)
+    texts = [rng.sample(pool, rng.randint(12, 30)) for _ in range(12)]
+    docs = []
+    for i in range(150):
+        part = list(rng.choice(texts))[rng.randint(0, 9):]
+        for _ in range(rng.randint(0, 6)):
+            part[rng.randrange(len(part))] = rng.choice(["other", part[0]])
+        docs.append(rng.sample(words(400, 8), 20) + part + rng.sample(words(400, 8), 20))
+    number = {w: i for i, w in enumerate(sorted({w for t in texts + docs for w in t}))}
+    coded = lambda t: np.array([number[w] for w in t])
+    expected = set()
+    for i, doc in enumerate(docs):
+        for k, item in enumerate(texts):
+            same, columns, *_ = align(coded(item), coded(doc))
+            if same >= 0.8 * columns and same >= max(0.5 * len(item), 8):
+                expected.add((i, k))
+    found = find_contamination(documents(spark, [(i, " ".join(t)) for i, t in enumerate(docs)]), items(spark, [" ".join(t) for t in texts]))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and len(expected) > 50
+
+
 def test_a_copy_on_most_documents_is_still_found(spark):
     item = " ".join(words(30, 3))
     docs = documents(spark, [(i, " ".join(words(20, 1000 + i)) + (" " + item if i % 3 else "")) for i in range(300)])
@@ -40,9 +71,9 @@ def test_alignment_matches_the_plain_recurrence():
         best = np.zeros((len(a) + 1, len(b) + 1), int)
         for i in range(1, len(a) + 1):
             for j in range(1, len(b) + 1):
-                best[i, j] = max(0, best[i - 1, j - 1] + (2 if a[i - 1] == b[j - 1] else -1), best[i - 1, j] - 1, best[i, j - 1] - 1)
+                best[i, j] = max(0, best[i - 1, j - 1] + (MATCH if a[i - 1] == b[j - 1] else ERROR), best[i - 1, j] + ERROR, best[i, j - 1] + ERROR)
         same, columns, first, end = align(a, b)
-        assert 3 * same - columns == best.max() and 0 <= first <= end <= len(b)
+        assert MATCH * same + ERROR * (columns - same) == best.max() and 0 <= first <= end <= len(b)
 
 
 def test_odd_and_no_rows(spark):

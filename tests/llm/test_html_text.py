@@ -36,3 +36,22 @@ def test_a_long_text_beside_the_landmark_stays():
     cards = "".join(f"<div><p>Card {i}: {'one more story, in short. ' * 4}</p></div>" for i in range(6))
     page = f"<body><div class=post>{''.join(f'<p>{p}</p>' for p in story)}</div><article>{cards}</article></body>"
     assert [p for p in story if p.strip() not in main_text(page)] == []
+
+
+def test_class_names_alone_remove_nothing():
+    for name in ("post category-social", "content has-sidebar", "sidebar"):
+        assert main_text(f"<body><nav>no</nav><div class='{name}'><h1>Head</h1><p>{LONG}</p><p>{LONG}</p></div></body>") == "\n\n".join(["Head", LONG.strip(), LONG.strip()])
+
+
+def test_lists_and_tables_of_an_article_stay():
+    items = [f"{i} g of it" for i in range(12)]
+    for inner in ("<ul>" + "".join(f"<li>{i}" for i in items) + "</ul>", "<table>" + "".join(f"<tr><td>{i}" for i in items) + "</table>"):
+        for tag in ("article", "div"):
+            page = f"<body><ul><li><a href='/'>Home</a></ul><{tag} class=text><p>{LONG}</p>{inner}<p>{LONG}</p></{tag}><div class=ad>Buy</div></body>"
+            assert main_text(page).split("\n\n") == [LONG.strip(), *items, LONG.strip()]
+
+
+def test_very_large_and_broken_markup_takes_time_in_proportion():
+    assert main_text("<div><x>" * 100_000 + "deep") == "deep"
+    assert main_text("<p>text</p>" + "<a " * 350_000) .startswith("text")
+    assert main_text("<h1>" * 50_000 + "<li>a" * 50_000 + "</b></i></ul>" * 50_000).count("a") == 50_000

@@ -1,6 +1,7 @@
 import re
+import time
 
-from menucast.llm.license_scan import BASE_PHRASES, scan_licenses
+from menucast.llm.license_scan import BASE_PHRASES, NoticeScanner, scan_licenses
 from rows import ODD_TEXTS, by_id, documents, words
 
 
@@ -32,3 +33,10 @@ def test_notices_with_errors_are_found_and_placed(spark):
 def test_odd_and_no_rows(spark):
     assert {r.labels for r in scan_licenses(documents(spark, ODD_TEXTS)).collect()} == {""}
     assert scan_licenses(documents(spark, [])).count() == 0
+
+
+def test_very_many_notices_in_one_text():
+    began = time.monotonic()
+    found = NoticeScanner().scan("mit license x " * 700_000)
+    assert (found["n_base"], found["last_word"]) == (700_000, 2_099_997)
+    assert time.monotonic() - began < 60
