@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from menucast.llm.decontaminate import ERROR, MATCH, align, find_contamination
+from menucast.llm.decontaminate import COSTS, align, find_contamination
 from rows import ODD_TEXTS, documents, words
 
 
@@ -51,8 +51,8 @@ def test_agrees_with_an_alignment_of_all_pairs(spark):
     expected = set()
     for i, doc in enumerate(docs):
         for k, item in enumerate(texts):
-            same, columns, *_ = align(coded(item), coded(doc))
-            if same >= 0.8 * columns and same >= max(0.5 * len(item), 8):
+            tries = [align(coded(item), coded(doc), *costs)[:2] for costs in COSTS]
+            if any(same >= 0.8 * columns and same >= max(0.5 * len(item), 8) for same, columns in tries):
                 expected.add((i, k))
     found = find_contamination(documents(spark, [(i, " ".join(t)) for i, t in enumerate(docs)]), items(spark, [" ".join(t) for t in texts]))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and len(expected) > 50
@@ -68,12 +68,13 @@ def test_alignment_matches_the_plain_recurrence():
     rng = np.random.default_rng(4)
     for _ in range(60):
         a, b = rng.integers(0, 5, rng.integers(1, 12)), rng.integers(0, 5, rng.integers(1, 16))
+        match, error = COSTS[rng.integers(0, 2)]
         best = np.zeros((len(a) + 1, len(b) + 1), int)
         for i in range(1, len(a) + 1):
             for j in range(1, len(b) + 1):
-                best[i, j] = max(0, best[i - 1, j - 1] + (MATCH if a[i - 1] == b[j - 1] else ERROR), best[i - 1, j] + ERROR, best[i, j - 1] + ERROR)
-        same, columns, first, end = align(a, b)
-        assert MATCH * same + ERROR * (columns - same) == best.max() and 0 <= first <= end <= len(b)
+                best[i, j] = max(0, best[i - 1, j - 1] + (match if a[i - 1] == b[j - 1] else error), best[i - 1, j] + error, best[i, j - 1] + error)
+        same, columns, first, end = align(a, b, match, error)
+        assert match * same + error * (columns - same) == best.max() and 0 <= first <= end <= len(b)
 
 
 def test_odd_and_no_rows(spark):
