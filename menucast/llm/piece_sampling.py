@@ -32,7 +32,7 @@ END = 0x110001
 LITERAL_SPACE = 0x110002
 SAMPLES = 2
 #: Characters of text whose lattices are built at once.
-SLICE_CHARS = 1_500_000
+SLICE_CHARS = 400_000
 #: Places of a lattice that are summed at once, so that they stay in the processor's cache.
 BLOCK = 2048
 #: Turns not taken are left out where a path's start has less than this log-probability. By then all
