@@ -53,8 +53,11 @@ def in_period(tickets: DataFrame, start_date=None, end_date=None) -> DataFrame:
 
 
 def sales_fact(items: DataFrame, tickets: DataFrame, dishes: DataFrame,
-               start_date=None, end_date=None) -> DataFrame:
-    """Sale lines joined to their ticket and active dish, optionally bounded by sale date (inclusive)."""
+               start_date=None, end_date=None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Sale lines joined to their ticket and active dish, optionally bounded by sale date (inclusive).
+
+    ``by`` names further columns to keep, such as sale_id.
+    """
     dims = bounded_broadcast(_dish_dimension(dishes, require_labels=False))
     t = tickets.select(
         F.col("id").alias("sale_id"), "sale_date", "day_of_week", "is_weekend", "is_holiday", "weather"
@@ -66,7 +69,7 @@ def sales_fact(items: DataFrame, tickets: DataFrame, dishes: DataFrame,
         .join(t, "sale_id")
         .select(
             "dish_id", "dish_name", "dish_category", "dish_price", "sale_date", "day_of_week",
-            "is_weekend", "is_holiday", "weather", "quantity",
+            "is_weekend", "is_holiday", "weather", "quantity", *by,
         )
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from menucast.functions.columns import week_start
 from menucast.operators import registry as reg
+from menucast.operators.prices import with_price_in_force
 from menucast.operators import sales as sales_ops
 from menucast.plans.demand import SALES_FACT_SQL
 from menucast.plans.registry import ACTIVE_MODEL_SQL, DEDUPE_STORED_PREDICTIONS_SQL, dedupe_stored_predictions
@@ -92,15 +93,8 @@ def price_change_weeks(spark: SparkSession, base_dir: str) -> DataFrame:
     of a dish are read in one ordered pass, so no day meets every price.
     """
     days = _daily_sales(SalesTables(spark, base_dir)).where("dish_name is not null and dish_category is not null")
-    entries = read_table(spark, base_dir, "dish_prices").where(F.col("price").isNotNull() & (F.abs("price") < float("inf")))
-    prices = entries.groupBy("dish_id", F.col("valid_from").alias("day")).agg(F.max_by("price", "id").alias("entry"))
-    in_order = Window.partitionBy("dish_id").orderBy("day", F.col("lines").isNotNull())
-    priced = (
-        days.select("dish_id", F.col("sale_date").alias("day"), "lines", "units")
-        .unionByName(prices, allowMissingColumns=True)
-        .withColumn("price", F.last("entry", ignorenulls=True).over(in_order))
-        .where(F.col("lines").isNotNull())
-    )
+    days = days.select("dish_id", F.col("sale_date").alias("day"), "lines", "units")
+    priced = with_price_in_force(days, read_table(spark, base_dir, "dish_prices"))
     weeks = priced.groupBy("dish_id", week_start("day").alias("week_start")).agg(
         (F.sum(F.col("price") * F.col("lines")) / F.sum(F.when(F.col("price").isNotNull(), F.col("lines")))).alias("price"),
         F.sum("units").cast("double").alias("y"),

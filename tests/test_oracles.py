@@ -6,7 +6,7 @@ unreadable values, so these comparisons cover the cleaning rules too.
 
 import pytest
 
-from menucast.plans import analytics, demand, features, forecasting, kitchen, refresh, registry
+from menucast.plans import analytics, demand, features, forecasting, kitchen, refresh, registry, reports, trends
 from frames import assert_frames_match, duck
 
 CASES = [
@@ -61,6 +61,10 @@ CASES = [
     (kitchen, "daily_prep_plan", kitchen.DAILY_PREP_PLAN_SQL),
     (kitchen, "price_change_weeks", kitchen.PRICE_CHANGE_WEEKS_SQL),
     (refresh, "incremental_weekly_refresh", demand.WEEKLY_DEMAND_SQL),
+    (trends, "trailing_demand", trends.TRAILING_DEMAND_SQL),
+    (trends, "demand_trends", trends.DEMAND_TRENDS_SQL),
+    (reports, "sales_totals", reports.SALES_TOTALS_SQL),
+    (reports, "prices_during_sales_gaps", reports.PRICES_DURING_SALES_GAPS_SQL),
 ]
 
 
