@@ -108,7 +108,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         revisits.groupBy("refers_to", "stated").agg(F.count("*").alias("n"))
         .join(responses.select(F.col("page_id").alias("refers_to"), F.col("digest").alias("stated"), "bytes", "digest").distinct(),
               ["refers_to", "stated"]).select("refers_to", "n", "bytes", "digest"), "records")
-    resolved = spread_join(revisits.drop("bytes", "digest"), cited, "refers_to", "n")
+    # an id may stand for several payloads
+    resolved = spread_join(revisits.drop("bytes", "digest"), cited, "refers_to", "n").where("digest = stated")
     return responses.unionByName(resolved.drop("n")).select(
         "page_id", F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to",
         (F.col("digest") == F.col("stated")).alias("intact"))

@@ -30,3 +30,12 @@ def test_archives_hold_each_payload_once(spark, tmp_path):
 
 def test_no_pages(spark):
     assert archive_pages(spark.createDataFrame([], PAGES)).count() == 0
+
+
+def test_one_id_with_two_payloads(spark):
+    """Made-up pages: the id that both revisits refer to was delivered with either payload."""
+    a, b = "a" * 1500, "b" * 1600
+    rows = [(9, "u", a), (9, "u", b), (1, "u", a), (2, "u", b)]
+    found = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found if r.page_id < 9) == [(1, 1500, "revisit", 9), (2, 1600, "revisit", 9)]
+    assert len(found) == 4 and all(r.intact for r in found)
