@@ -6,7 +6,7 @@ unreadable values, so these comparisons cover the cleaning rules too.
 
 import pytest
 
-from menucast.plans import analytics, demand, features, forecasting, kitchen, refresh, registry, reports, trends
+from menucast.plans import analytics, demand, features, forecasting, kitchen, menu, refresh, registry, reports, trends
 from frames import assert_frames_match, duck
 
 CASES = [
@@ -65,6 +65,8 @@ CASES = [
     (trends, "demand_trends", trends.DEMAND_TRENDS_SQL),
     (reports, "sales_totals", reports.SALES_TOTALS_SQL),
     (reports, "prices_during_sales_gaps", reports.PRICES_DURING_SALES_GAPS_SQL),
+    (menu, "dishes_sold_together", menu.DISHES_SOLD_TOGETHER_SQL),
+    (menu, "new_dish_forecasts", menu.NEW_DISH_FORECASTS_SQL),
 ]
 
 
