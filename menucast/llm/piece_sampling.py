@@ -32,7 +32,7 @@ END = 0x110001
 LITERAL_SPACE = 0x110002
 SAMPLES = 2
 #: Characters of text whose lattices are built at once.
-SLICE_CHARS = 400_000
+SLICE_CHARS = 100_000
 #: Places of a lattice that are summed at once, so that they stay in the processor's cache.
 BLOCK = 2048
 #: Turns not taken are left out where a path's start has less than this log-probability. By then all
@@ -353,10 +353,11 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int = SAMPLES, seed:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(shared.value)
         for batch in batches:
-            ids, found = batch.column("doc_id"), texts(batch, "text")
-            for i, j in slices([len(t) for t in found], SLICE_CHARS):
-                rows = sample_slice(pieces, [str(x) for x in ids[i:j].to_pylist()], found[i:j], k, seed)
-                same = [pieces.decode(r[0][0].tolist()) == t for r, t in zip(rows, found[i:j])]
+            lengths = pc.utf8_length(batch.column("text")).fill_null(0).to_pylist()
+            for i, j in slices(lengths, SLICE_CHARS):
+                ids, found = batch.column("doc_id")[i:j], texts(batch[i:j], "text")
+                rows = sample_slice(pieces, [str(x) for x in ids.to_pylist()], found, k, seed)
+                same = [pieces.decode(r[0][0].tolist()) == t for r, t in zip(rows, found)]
                 flat = [s for r in rows for s in r]
                 segments = pa.ListArray.from_arrays(
                     np.cumsum([0, *(len(s[0]) for s in flat)], dtype=np.int32), np.concatenate([np.zeros(0, np.int32), *(s[0] for s in flat)]))
@@ -364,7 +365,7 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int = SAMPLES, seed:
                     [segments, pa.array([s[1] for s in flat], pa.float64()), pa.array([s[2] for s in flat], pa.float64())],
                     ["ids", "log_prob", "log_inclusion"])
                 nested = pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)], dtype=np.int32), samples)
-                yield pa.RecordBatch.from_arrays([ids[i:j], nested.cast(kind), pa.array(same)], ["doc_id", "samples", "round_trip"])
+                yield pa.RecordBatch.from_arrays([ids, nested.cast(kind), pa.array(same)], ["doc_id", "samples", "round_trip"])
 
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return chosen.mapInArrow(
