@@ -174,14 +174,14 @@ def late_arrivals_by_week(spark: SparkSession, base_dir: str, late_days: int = 7
 def repeated_sale_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale line ids delivered more than once, with the number of copies and whether all copies agree.
 
-    Rows are first grouped by every column (NULLs group together), then by id:
-    the copies agree exactly when one distinct row remains.
+    Copies agree exactly when the smallest row of an id equals its largest one
+    (NULLs are equal), so lines are grouped once.
     """
     items = read_table(spark, base_dir, "sale_items")
-    distinct_rows = items.groupBy(*items.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return distinct_rows.groupBy("id").agg(
-        F.sum("_n").alias("copies"), (F.count(F.lit(1)) == 1).alias("identical")
-    ).where(F.col("copies") > 1).select("id", F.col("copies").cast("long").alias("copies"), "identical")
+    row = F.struct(*[c for c in items.columns if c != "id"])
+    return items.groupBy("id").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(row).eqNullSafe(F.max(row)).alias("identical")
+    ).where(F.col("copies") > 1)
 
 
 def approx_weekly_demand_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:

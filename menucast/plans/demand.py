@@ -109,17 +109,23 @@ def dish_history(spark: SparkSession, base_dir: str, dish_id: str | None = None)
 
 
 def quarantine_sale_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate raw sale lines; write failures (with the first failed check) and clean lines.
+    """Validate raw sale lines, write them with their first failed check, and return the failures as stored.
 
-    Writes ``<out_dir>/quarantine`` and ``<out_dir>/clean_sale_lines`` and returns the
-    quarantine table as stored.
+    ``<out_dir>/sale_lines`` is written once, in a partition for each failed check and
+    one for lines that pass, so a reader of either kind skips the other's files.
     """
     out_dir = out_dir or new_work_folder(spark, "quarantine")
     t = SalesTables(spark, base_dir)
-    classified = ops.classify_sale_lines(t.items, t.tickets, t.dishes).persist()
-    try:
-        ops.quarantined(classified).write.parquet(f"{out_dir}/quarantine")
-        ops.clean_lines(classified).write.parquet(f"{out_dir}/clean_sale_lines")
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    ops.classify_sale_lines(t.items, t.tickets, t.dishes).write.partitionBy("reason").parquet(f"{out_dir}/sale_lines")
+    return ops.quarantined(_checked_lines(spark, base_dir, out_dir))
+
+
+def clean_sale_lines(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """The lines that passed all checks of ``quarantine_sale_lines``, with their parsed units and sale date."""
+    return ops.clean_lines(_checked_lines(spark, base_dir, out_dir))
+
+
+def _checked_lines(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    t = SalesTables(spark, base_dir)
+    stored = ops.classify_sale_lines(t.items, t.tickets, t.dishes).schema  # no file may tell it if there are no lines
+    return spark.read.schema(stored).parquet(f"{out_dir}/sale_lines")

@@ -15,6 +15,7 @@ from menucast.operators import forecast as fc
 from menucast.operators import registry as reg
 from menucast.operators import sales as sales_ops
 from menucast.operators import weekly as wk
+from menucast.operators.common import bounded_broadcast
 from menucast.operators.evaluation import clamp_score
 from menucast.operators.model import DemandModel
 from menucast.plans.demand import DISH_HISTORY_SQL
@@ -226,7 +227,9 @@ def unsold_active_dishes(spark: SparkSession, base_dir: str) -> DataFrame:
     t = SalesTables(spark, base_dir)
     active = sales_ops.active_dishes(t.dishes)
     dated = t.tickets.where(F.col("sale_date").isNotNull()).select(F.col("id").alias("sale_id"))
-    sold = t.items.join(dated, "sale_id", "left_semi").select(F.col("dish_id").alias("id")).distinct()
+    wanted = bounded_broadcast(active.select(F.col("id").alias("dish_id")))
+    lines = t.items.join(wanted, "dish_id", "left_semi").select("dish_id", "sale_id")
+    sold = lines.join(dated, "sale_id", "left_semi").select(F.col("dish_id").alias("id")).distinct()
     flagged = active.join(sold.withColumn("_sold", F.lit(True)), "id", "left")
     in_history = F.col("_sold").isNotNull() & F.col("name").isNotNull() & F.col("category").isNotNull()
     return flagged.where(~in_history).select(

@@ -53,7 +53,7 @@ def test_hot_dish_weekly_totals_and_plan(spark, tmp_path):
     assert "partial_sum" in plan
 
 
-def test_quarantine_writes_both_tables(spark, tmp_path):
+def test_quarantine_keeps_failed_and_clean_lines(spark, tmp_path):
     base = _tables(spark, tmp_path)
     out = str(tmp_path / "out")
     quarantine = demand.quarantine_sale_lines(spark, base, out)
@@ -61,7 +61,7 @@ def test_quarantine_writes_both_tables(spark, tmp_path):
     for r in quarantine.collect():
         reasons[r.reason] = reasons.get(r.reason, 0) + 1
     assert reasons == {"orphan_sale": 1, "orphan_dish": 1, "null_sale_date": 6, "bad_quantity": 59}
-    clean = spark.read.parquet(f"{out}/clean_sale_lines")
+    clean = demand.clean_sale_lines(spark, base, out)
     total = spark.read.parquet(f"{base}/sale_items.parquet").count()
     assert clean.count() + quarantine.count() == total
     assert clean.where(F.col("dish_id") == "d3").count() == 59
