@@ -2,16 +2,17 @@
 
 Payload digests are shuffled, not payloads: the groups of equal digests decide
 which record keeps its payload and which ones only refer to it. The archives
-are written with fresh headers, and reading them resolves the references.
+are written with fresh headers, each record compressed by itself as archive
+readers expect, and reading them resolves the references.
 """
 
 from __future__ import annotations
 
 import gzip
 import hashlib
-import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from io import BytesIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,7 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Da
 
 
 def _record(date: str) -> Column:
-    """The text of a whole record, but for the line feed that ends it."""
+    """The text of a whole record."""
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     revisit = F.col("refers_to").isNotNull()
     urn = lambda c: F.concat(F.lit(f"<{RECORD_ID}"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
@@ -51,39 +52,63 @@ def _record(date: str) -> Column:
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(line("WARC-Profile", F.lit(PROFILE)), line("WARC-Refers-To", urn("refers_to")))).otherwise(""),
         line("Content-Type", F.lit("application/http; msgtype=response")),
-        line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block, F.lit("\r\n\r"))
+        line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block, F.lit("\r\n\r\n"))
 
 
-def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYTES, records_per_file: int = 10_000) -> None:
-    """Write a record for each of ``pages`` (page_id, url, html) to gzip-compressed archives in the new folder ``path``.
-
-    Null html is an empty payload. Rows that repeat both page_id and payload are
-    written alike.
-    """
+def archive_records(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
+    """The text of an archive record for each of ``pages``; these stay where they are unless revisits are too many to send to all."""
     html = F.coalesce(F.col("html"), F.lit(""))
     full = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("html"),
                         F.sha1(html.cast("binary")).alias("digest"))
     heads = cut_lineage(full.select("page_id", "digest", F.octet_length("html").alias("bytes")), "payloads")
-    records = full.join(resolve_revisits(heads, min_bytes), ["page_id", "digest"], "left")
+    revisits = cut_lineage(resolve_revisits(heads, min_bytes), "revisits")  # stored, so its size is known when the join is planned
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    (records.select(_record(date).alias("value")).write
-     .option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path))
+    return full.join(revisits, ["page_id", "digest"], "left").select(_record(date).alias("record"))
+
+
+def _compress(record: str) -> bytes:
+    """A gzip member that ends with a zero byte, less that byte.
+
+    Members end with their size, highest byte last: zero below 16 MiB. An empty member follows larger ones.
+    """
+    member = gzip.compress(record.encode(), mtime=0)
+    return (member if member[-1] == 0 else member + gzip.compress(b"", mtime=0))[:-1]
+
+
+def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_REVISIT_BYTES, records_per_file: int = 10_000) -> None:
+    """Write a record for each of ``pages`` (page_id, url, html) to archives in the new folder ``path``.
+
+    Null html is an empty payload. Rows that repeat both page_id and payload are
+    written alike.
+    """
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                found = [_compress(r.as_py()) for r in batch.column("record")[i:i + 256]]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["value"])
+
+    members = archive_records(pages, min_bytes).mapInArrow(compress, "value binary")
+    # lines of bytes, which the writer ends with the zero byte that each of them lacks
+    (members.select(F.col("value").cast("string")).write.option("compression", "none").option("lineSep", "\0")
+     .option("maxRecordsPerFile", records_per_file).text(path))
 
 
 def parse_archive(content: bytes) -> Iterator[dict]:
-    """The records of one archive: page_id, type, payload bytes and digest, refers_to; digests are of what is there."""
-    data = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        head = dict(re.findall(r"^([^:\r\n]+): (.*)\r$", data[at:end].decode() + "\r", re.M))
-        stop = end + 4 + int(head["Content-Length"])
-        payload = memoryview(data)[data.index(b"\r\n\r\n", end + 4) + 4:stop]
+    """The records of one archive, one at a time: page_id, type, payload bytes and digest, refers_to; digests are of what is there."""
+    file = gzip.open(BytesIO(content)) if content[:2] == b"\x1f\x8b" else BytesIO(content)
+    while file.readline():
+        head = {}
+        while line := file.readline().rstrip(b"\r\n"):
+            name, value = line.decode().split(": ", 1)
+            head[name] = value
+        block = file.read(int(head["Content-Length"]))
+        payload = memoryview(block)[block.index(b"\r\n\r\n") + 4:]
         number = lambda name: int(n) if (n := head.get(name, "").removeprefix(f"<{RECORD_ID}").rstrip(">")) else None
         yield {"page_id": number("WARC-Record-ID"), "record_type": head["WARC-Type"], "bytes": len(payload),
                "digest": hashlib.sha1(payload).hexdigest(), "stated": head["WARC-Payload-Digest"].removeprefix("sha1:"),
                "refers_to": number("WARC-Refers-To")}
-        at = stop + 4
+        file.read(4)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,8 @@
 import gzip
 import hashlib
+import zlib
 
-from menucast.llm.warc import archive_pages, parse_archive, read_archives, write_archives
+from menucast.llm.warc import archive_pages, archive_records, parse_archive, read_archives, write_archives
 from rows import by_id
 
 PAGES = "page_id long, url string, html string, digest string, bytes int"
@@ -39,3 +40,24 @@ def test_one_id_with_two_payloads(spark):
     found = archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found if r.page_id < 9) == [(1, 1500, "revisit", 9), (2, 1600, "revisit", 9)]
     assert len(found) == 4 and all(r.intact for r in found)
+
+
+def test_each_record_is_compressed_by_itself(spark, tmp_path):
+    html = {1: "é" * 700, 2: None, 3: "y" * (1 << 24), 4: "\0", 5: "z"}
+    pages = spark.createDataFrame([(i, "http://a", h, "", 0) for i, h in html.items()], PAGES)
+    write_archives(pages.coalesce(1), f"file://{tmp_path}/warc")
+    [file] = (tmp_path / "warc").glob("part-*")
+    data, records = file.read_bytes(), []
+    while data:
+        member = zlib.decompressobj(31)
+        records.append(member.decompress(data))
+        data = member.unused_data
+    assert [r.count(b"WARC-Record-ID") for r in records] == [1, 1, 1, 0, 1, 1]  # an empty member follows the long page
+    assert {r["page_id"]: r["bytes"] for r in parse_archive(file.read_bytes())} == {i: len((h or "").encode()) for i, h in html.items()}
+
+
+def test_pages_are_not_shuffled(spark, tmp_path):
+    spark.createDataFrame([(i, "http://a", f"{i % 90}" * 2000, "", 0) for i in range(100)], PAGES).write.parquet(f"file://{tmp_path}/pages")
+    records = archive_records(spark.read.parquet(f"file://{tmp_path}/pages"))
+    assert records.count() == 100
+    assert "hashpartitioning" not in records._jdf.queryExecution().executedPlan().toString()
