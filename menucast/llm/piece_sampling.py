@@ -370,3 +370,24 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int = SAMPLES, seed:
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return chosen.mapInArrow(
         run, "doc_id long, samples array<struct<ids:array<int>,log_prob:double,log_inclusion:double>>, round_trip boolean")
+
+
+def decode_segmentations(rows: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """(doc_id, text): the text that each row's list of piece ids stands for.
+
+    Ids that the model lacks and control pieces stand for nothing, and bytes that
+    are no UTF-8 become U+FFFD. A null or empty list is an empty text.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = load_pieces(shared.value)
+        known = range(len(pieces.text))
+        for batch in batches:
+            lengths = pc.list_value_length(batch.column("ids")).fill_null(0).to_pylist()
+            for i, j in slices(lengths, SLICE_CHARS):
+                found = [pieces.decode([p for p in ids or [] if p in known]) for ids in batch.column("ids")[i:j].to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[i:j], pa.array(found, pa.string())], ["doc_id", "text"])
+
+    chosen = rows.select(F.col(id_col).cast("long").alias("doc_id"), F.col(ids_col).cast("array<int>").alias("ids"))
+    return chosen.mapInArrow(run, "doc_id long, text string")

@@ -4,7 +4,8 @@ from math import exp, log
 import numpy as np
 import pytest
 
-from menucast.llm.piece_sampling import Pieces, sample_segmentations, sample_slice
+from menucast.llm.piece_sampling import Pieces, decode_segmentations, sample_segmentations, sample_slice
+from pyspark.sql import functions as F
 from rows import ODD_TEXTS, documents, words
 
 
@@ -87,3 +88,22 @@ def test_rows_do_not_depend_on_each_other(spark, model):
     assert all(same for *_, same in one)
     assert one != keyed(sample_segmentations(documents(spark, rows), model, seed=1))
     assert sample_segmentations(documents(spark, []), model).count() == 0
+
+
+def test_tables_of_segmentations_decode_to_their_texts(spark, model):
+    rows = ODD_TEXTS + [(i, " ".join(words(300, i)) + " é🙂\t\n") for i in range(30, 60)]
+    samples = sample_segmentations(documents(spark, rows), model, k=3).select("doc_id", F.explode("samples.ids").alias("ids"))
+    texts = {}
+    for i, t in rows:
+        texts.setdefault(i, set()).add(t or "")
+    found = {}
+    for r in decode_segmentations(samples, model).collect():
+        found.setdefault(r.doc_id, set()).add(r.text)
+    assert found == texts
+
+
+def test_ids_without_a_text(spark, model, pieces):
+    the = pieces.text.index(b" the")
+    rows = [(1, None), (2, []), (3, [the, -1, None, 10**9, the]), (None, [the])]
+    found = decode_segmentations(spark.createDataFrame(rows, "doc_id long, ids array<int>"), model).collect()
+    assert {r.doc_id: r.text for r in found} == {1: "", 2: "", 3: "the the", None: "the"}
