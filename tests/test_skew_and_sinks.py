@@ -67,6 +67,15 @@ def test_quarantine_keeps_failed_and_clean_lines(spark, tmp_path):
     assert clean.where(F.col("dish_id") == "d3").count() == 59
 
 
+def test_quarantine_without_sale_lines(spark, tmp_path):
+    base, empty = _tables(spark, tmp_path), str(tmp_path / "empty")
+    for name in ("sale_items", "sale_tickets", "dishes"):
+        rows = spark.read.parquet(f"{base}/{name}.parquet")
+        (rows.limit(0) if name == "sale_items" else rows).write.parquet(f"{empty}/{name}.parquet")
+    assert demand.quarantine_sale_lines(spark, empty, str(tmp_path / "out")).count() == 0
+    assert demand.clean_sale_lines(spark, empty, str(tmp_path / "out")).count() == 0
+
+
 def test_history_keeps_fractions(spark, tmp_path):
     base = _tables(spark, tmp_path)
     t_items = spark.read.parquet(f"{base}/sale_items.parquet")
