@@ -10,6 +10,7 @@ replayed after a stop finds its commit and changes nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from statistics import mean, stdev
 
@@ -45,34 +46,38 @@ class ShiftDetector:
     first: list[float] = field(default_factory=list)
     up: float = 0.0
     down: float = 0.0
+    #: Mean and deviation of ``first``, once it is complete.
+    level: tuple[float, float] | None = None
 
     def add(self, y: float) -> tuple[str, float, float] | None:
         """Take the next week; returns direction, baseline and score if it raises an alarm, and starts afresh."""
         if len(self.first) < BASELINE_WEEKS:
             self.first.append(y)
             return None
-        baseline = mean(self.first)
-        z = (y - baseline) / max(stdev(self.first), 1.0)
+        if self.level is None:
+            self.level = mean(self.first), max(stdev(self.first), 1.0)
+        baseline, deviation = self.level
+        z = (y - baseline) / deviation
         self.up, self.down = max(0.0, self.up + z - SLACK), max(0.0, self.down - z - SLACK)
         if max(self.up, self.down) <= LIMIT + ROUNDING:
             return None
         found = ("up", baseline, self.up) if self.up > LIMIT + ROUNDING else ("down", baseline, self.down)
-        self.first, self.up, self.down = [], 0.0, 0.0
+        self.first, self.up, self.down, self.level = [], 0.0, 0.0, None
         return found
 
 
-def _step(rows: pd.DataFrame) -> pd.DataFrame:
-    """A dish's state (the row without a week) and its new weeks become alarms and a new state."""
-    detector, dish_id = ShiftDetector(), rows.dish_id.iloc[0]
-    for r in rows[rows.week_start.isna()].itertuples():
-        detector = ShiftDetector(list(r.first), r.up, r.down)
-    out = []
-    for r in rows[rows.week_start.notna()].sort_values("week_start").itertuples():
-        if alarm := detector.add(r.y):
-            direction, baseline, score = alarm
-            out.append((dish_id, r.week_start, direction, r.y, baseline, score, None, None, None))
-    out.append((dish_id, None, None, None, None, None, detector.first, detector.up, detector.down))
-    return pd.DataFrame(out, columns=["dish_id", "week_start", "direction", "y", "baseline", "score", "first", "up", "down"])
+def _step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each dish's state and new weeks, in one row, become alarms and a new state."""
+    for dishes in batches:
+        out = []
+        for r in dishes.itertuples():
+            detector = ShiftDetector() if r.first is None else ShiftDetector(list(r.first), r.up, r.down)
+            for week in r.weeks:
+                if alarm := detector.add(week["y"]):
+                    direction, baseline, score = alarm
+                    out.append((r.dish_id, week["week_start"], direction, week["y"], baseline, score, None, None, None))
+            out.append((r.dish_id, None, None, None, None, None, detector.first, detector.up, detector.down))
+        yield pd.DataFrame(out, columns=["dish_id", "week_start", "direction", "y", "baseline", "score", "first", "up", "down"])
 
 
 class DemandShiftAlarms:
@@ -127,13 +132,16 @@ class DemandShiftAlarms:
         else:
             weeks = weeks.selectExpr("*", "cast(null as array<double>) first", "cast(null as double) up", "cast(null as double) down")
         folder = uuid.uuid4().hex
-        weeks.groupBy("dish_id").applyInPandas(_step, STEP_SCHEMA).write.parquet(f"{self.root}/steps/{folder}")
+        # a dish has one row for each calendar week at most
+        new = F.array_sort(F.collect_list(F.when(F.col("week_start").isNotNull(), F.struct("week_start", "y")))).alias("weeks")
+        state = [F.max(c).alias(c) for c in ("first", "up", "down")]
+        weeks.groupBy("dish_id").agg(new, *state).mapInPandas(_step, STEP_SCHEMA).write.parquet(f"{self.root}/steps/{folder}")
         record = self.spark.createDataFrame([(len(commits) + 1, source, batch, until, folder)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
 
 def start_demand_shift_alarms(spark: SparkSession, source_dir: str, base_dir: str, root: str, checkpoint_dir: str,
-                              files_per_batch: int = 1, lines: DataFrame | None = None) -> StreamingQuery:
+                              files_per_batch: int | None = None, lines: DataFrame | None = None) -> StreamingQuery:
     """Watch the tickets that arrive in ``source_dir``, in the order of their recording; alarms are in ``DemandShiftAlarms(root)``."""
     tables, alarms = SalesTables(spark, base_dir), DemandShiftAlarms(spark, root)
 
