@@ -37,6 +37,12 @@ def test_approx_distinct_tickets(spark, odd):
     assert close >= 0.95
 
 
+def test_sketches_are_made_after_dealing_lines_out(spark, sf0001):
+    # sketches made before the exchange would be one for each dish and month in every task
+    plan = _plan(analytics.approx_distinct_tickets_per_dish_month(spark, sf0001))
+    assert plan.rindex("approx_count_distinct") < plan.index("Exchange")
+
+
 def test_hot_dishes(spark, odd):
     got = {r.dish_id: r for r in analytics.approx_hot_dishes(spark, odd).collect()}
     exact = duck(odd, "SELECT dish_id, COUNT(*) AS n, SUM(COUNT(*)) OVER () AS total FROM sale_items GROUP BY 1")
