@@ -15,6 +15,7 @@ from menucast.operators.prices import with_price_in_force
 from menucast.operators import sales as sales_ops
 from menucast.plans.demand import SALES_FACT_SQL
 from menucast.plans.registry import ACTIVE_MODEL_SQL, DEDUPE_STORED_PREDICTIONS_SQL, dedupe_stored_predictions
+from menucast.session import cut_lineage
 from menucast.sources.tables import SalesTables, read_table
 
 #: Smaller differences between weekly mean prices come from rounding, not from the menu.
@@ -63,8 +64,9 @@ def daily_prep_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     t = SalesTables(spark, base_dir)
     weekday = F.weekday("sale_date")
-    by_day = [F.sum(F.when(weekday == d, F.col("units"))).alias(f"d{d}") for d in range(7)]
-    sums = _daily_sales(t).groupBy("dish_id").agg(*by_day)
+    by_day = [F.sum(F.when(weekday == d, F.col("quantity"))).alias(f"d{d}") for d in range(7)]
+    fact = sales_ops.sales_fact(t.items, t.tickets, t.dishes).where(F.col("sale_date").isNotNull())
+    sums = cut_lineage(fact.groupBy("dish_id").agg(*by_day), "weekday-sales")  # read for all dishes together and for each
     names = [F.col(f"d{d}") for d in range(7)]
     overall = sums.agg(*[F.sum(c).alias(f"d{d}") for d, c in enumerate(names)]).select(_weekday_weights(names).alias("w"))
     everywhere = overall.first()["w"] or [1] * 7

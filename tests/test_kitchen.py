@@ -6,7 +6,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from menucast.plans.features import prepare_training_period, read_weekly_csv
-from menucast.plans.kitchen import split_units
+from menucast.plans.kitchen import daily_prep_plan, split_units
 
 
 def by_hand(quantity, weights):
@@ -33,3 +33,8 @@ def test_a_period_is_exported_and_sees_no_other_sales(spark, sf0001, tmp_path):
     weeks = read_weekly_csv(spark, path, "dish_id string, dish_name string, dish_category string, week_start date, y double").agg(
         F.min("week_start").cast("string"), F.max("week_start").cast("string")).first()
     assert "2021-12-27" <= weeks[0] and weeks[1] <= "2022-06-27"
+
+
+def test_the_prep_plan_reads_stored_weekday_sums(spark, sf0001):
+    files = daily_prep_plan(spark, sf0001).inputFiles()
+    assert files and not any("sale_items" in f or "sale_tickets" in f for f in files)
