@@ -1,10 +1,11 @@
 import datetime as dt
 from random import Random
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from menucast.operators import forecast as fc
-from menucast.plans import training
+from menucast.plans import backtests, forecasting, training
 from menucast.plans.backtests import add_ranges, error_bounds
 from menucast.plans.features import WeeklyData
 from menucast.config import TrainConfig
@@ -59,3 +60,12 @@ def test_only_the_better_model_stays_active(spark, sf001, tmp_path):
     last = store.read("model_training_history").where(F.col("model_id") == active()[0]).first()
     assert (last.status, last.r2before, last.r2after) == ("SUCCESS", rows["champion"].r2_pos, rows["challenger"].r2_pos)
     store.load_model(active()[0])
+
+
+def _by_formula(model, state, factors, h, cfg, keys=()):
+    return fc.recursive_forecast(state, fc.formula_scorer, factors, h, cfg, keys=keys)
+
+
+def test_a_backtest_joins_sale_lines_once(spark, sf0001):
+    points = forecasting.backtest_points(spark, sf0001, dt.date(2023, 1, 2), fc.formula_scorer, 1)
+    assert not any("sale_items" in f for f in points.inputFiles())
