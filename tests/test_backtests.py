@@ -69,3 +69,15 @@ def _by_formula(model, state, factors, h, cfg, keys=()):
 def test_a_backtest_joins_sale_lines_once(spark, sf0001):
     points = forecasting.backtest_points(spark, sf0001, dt.date(2023, 1, 2), fc.formula_scorer, 1)
     assert not any("sale_items" in f for f in points.inputFiles())
+
+
+def test_forecasts_around_an_import_share_one_history(spark, sf0001, tmp_path, monkeypatch):
+    histories = []
+    state_of = forecasting.history_state
+    monkeypatch.setattr(forecasting, "history_state", lambda *a, **k: histories.append(state_of(*a, **k)) or histories[-1])
+    monkeypatch.setattr(forecasting, "model_points", _by_formula)
+    monkeypatch.setattr(forecasting, "import_manifests", lambda *a: None)
+    monkeypatch.setattr(forecasting, "active_model_id", lambda store: "m")
+    monkeypatch.setattr(Store, "load_model", lambda self, model_id: None)
+    rows = forecasting.forecast_after_import(spark, sf0001, Store(spark, str(tmp_path)), None, None).collect()
+    assert rows and len(histories) == 1 and all(r.predicted_demand == r.original_demand for r in rows)
