@@ -81,3 +81,15 @@ def test_forecasts_around_an_import_share_one_history(spark, sf0001, tmp_path, m
     monkeypatch.setattr(Store, "load_model", lambda self, model_id: None)
     rows = forecasting.forecast_after_import(spark, sf0001, Store(spark, str(tmp_path)), None, None).collect()
     assert rows and len(histories) == 1 and all(r.predicted_demand == r.original_demand for r in rows)
+
+
+def test_ranges_start_from_the_history_of_the_backtest(spark, sf0001, tmp_path, monkeypatch):
+    t = SalesTables(spark, sf0001)
+    history = sales_ops.dish_history(t.items, t.tickets, t.dishes)
+    errors = spark.createDataFrame([], "dish_id string, step int, y double, value double")
+    tested = SimpleNamespace(model=None, history=history, factors=F.create_map().cast("map<int,double>"), counted=errors)
+    monkeypatch.setattr(backtests, "OriginBacktest", lambda *a: tested)
+    monkeypatch.setattr(backtests, "model_points", _by_formula)
+    # no tables lie there, so nothing but the history can be read
+    rows = backtests.forecast_ranges(spark, str(tmp_path), TrainConfig.quick())
+    assert rows.count() == 4 * history.select("dish_id").distinct().count()
