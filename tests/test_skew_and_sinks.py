@@ -1,12 +1,14 @@
 """Hot keys, repeated rows and the two-table quarantine write, on small built tables."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from menucast.operators import sales as sales_ops
 from menucast.plans import demand
 from menucast.sources.schemas import DISHES, SALE_ITEMS, SALE_TICKETS
+from menucast.streaming import jobs
 
 UTC = dt.timezone.utc
 
@@ -76,6 +78,16 @@ def test_quarantine_without_sale_lines(spark, tmp_path):
     assert demand.clean_sale_lines(spark, empty, str(tmp_path / "out")).count() == 0
 
 
+def test_streamed_quarantine_takes_many_ticket_files_at_once(spark, tmp_path):
+    # small batches have their tickets broadcast, so with a batch for each file all of them would pass through the driver
+    base, arrived, out = _tables(spark, tmp_path), str(tmp_path / "arrived"), str(tmp_path / "out")
+    spark.read.parquet(f"{base}/sale_tickets.parquet").repartition(6).write.parquet(arrived)
+    jobs.run_to_end(jobs.start_sales_quarantine(spark, arrived, base, out, f"{tmp_path}/checkpoint"))
+    assert [name for name in os.listdir(f"{tmp_path}/checkpoint/commits") if name.isdigit()] == ["0"]
+    found = jobs.close_quarantine(spark, arrived, base, out)
+    assert sorted(found.collect()) == sorted(demand.quarantine_sale_lines(spark, base).collect())
+
+
 def test_history_keeps_fractions(spark, tmp_path):
     base = _tables(spark, tmp_path)
     t_items = spark.read.parquet(f"{base}/sale_items.parquet")
